@@ -132,3 +132,12 @@ def validate_payments(card_txns: DataFrame, students: DataFrame,
         .when(F.col("amount_cents") <= 0, F.lit("bad_amount"))
     )
     return checked.select(*card_txns.columns, reason.alias("reject_reason"))
+
+
+def dedupe_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for tables whose rows sharing a key are identical copies.
+
+    Spark de-duplicates map-side first, so repeated loads shrink before the
+    shuffle.  Running it on its own output returns that output unchanged.
+    """
+    return df.dropDuplicates(list(keys))

@@ -79,17 +79,36 @@ def _study_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------ jobs
 
 
-def _spend_level(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 800):
+def spend_level_assignments(spark: SparkSession, data_dir: str, k: int = 4,
+                            max_iter: int = 800) -> DataFrame:
+    """Spending features of every student with an event, plus its spending-level cluster."""
     feats = spend_features(spark, data_dir).checkpoint(eager=True)
-    assigned, model = clustering.kmeans_clusters(feats, SPEND_FEATURES, k, max_iter)
-    return feats, assigned, model
+    assigned, _ = clustering.kmeans_clusters(feats, SPEND_FEATURES, k, max_iter)
+    return assigned
+
+
+def routine_assignments(spark: SparkSession, data_dir: str, k: int = 4,
+                        max_iter: int = 800) -> DataFrame:
+    """Per-term routine counts of students with all five, plus the routine cluster."""
+    feats = spending.routine_features(spending.spend_events(_payments(spark, data_dir)))
+    assigned, _ = clustering.kmeans_clusters(feats.checkpoint(eager=True), ROUTINE_FEATURES, k,
+                                             max_iter)
+    return assigned
+
+
+def study_assignments(spark: SparkSession, data_dir: str, k: int = 4,
+                      max_iter: int = 800) -> DataFrame:
+    """Study features of students in both library logs, plus the study cluster."""
+    feats = _study_features(spark, data_dir).checkpoint(eager=True)
+    assigned, _ = clustering.kmeans_clusters(feats, STUDY_SCALED, k, max_iter)
+    return assigned
 
 
 def spend_level_clusters(spark: SparkSession, data_dir: str, k: int = 4,
                          max_iter: int = 800) -> DataFrame:
     """Spending levels from per-term total and frequency; raw totals reported."""
     ws = Workspace(spark, "spend-level-clusters")
-    _, assigned, _ = _spend_level(spark, data_dir, k, max_iter)
+    assigned = spend_level_assignments(spark, data_dir, k, max_iter)
     out = ws.write(assigned.select("student_id", "total_yuan", "frequency", "cluster"),
                    "consume_total_kmeans")
     ws.results.append(out, "consume_total_kmeans")
@@ -99,7 +118,7 @@ def spend_level_clusters(spark: SparkSession, data_dir: str, k: int = 4,
 def spend_cluster_centres(spark: SparkSession, data_dir: str, k: int = 4,
                           max_iter: int = 800) -> DataFrame:
     """Centres (member means), members and cost of each spending-level cluster."""
-    _, assigned, _ = _spend_level(spark, data_dir, k, max_iter)
+    assigned = spend_level_assignments(spark, data_dir, k, max_iter)
     return clustering.cluster_summary(assigned, SPEND_FEATURES,
                                       ["total_centre", "frequency_centre"])
 
@@ -108,9 +127,7 @@ def routine_clusters(spark: SparkSession, data_dir: str, k: int = 4,
                      max_iter: int = 800) -> DataFrame:
     """Daily-routine groups from five per-term event counts."""
     ws = Workspace(spark, "routine-clusters")
-    feats = spending.routine_features(spending.spend_events(_payments(spark, data_dir)))
-    feats = feats.checkpoint(eager=True)
-    assigned, _ = clustering.kmeans_clusters(feats, ROUTINE_FEATURES, k, max_iter)
+    assigned = routine_assignments(spark, data_dir, k, max_iter)
     out = ws.write(assigned.select("student_id", *ROUTINE_FEATURES, "cluster"),
                    "consume_freq_kmeans")
     ws.results.append(out, "consume_freq_kmeans")
@@ -194,11 +211,9 @@ def cohort_reading_clusters(spark: SparkSession, data_dir: str, k: int = 4,
 
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student with all three cluster ids (students in all three)."""
-    _, spend, _ = _spend_level(spark, data_dir)
-    feats = spending.routine_features(spending.spend_events(_payments(spark, data_dir)))
-    routine, _ = clustering.kmeans_clusters(feats.checkpoint(eager=True), ROUTINE_FEATURES, 4, 800)
-    study_feats = _study_features(spark, data_dir).checkpoint(eager=True)
-    study, _ = clustering.kmeans_clusters(study_feats, STUDY_SCALED, 4, 800)
+    spend = spend_level_assignments(spark, data_dir)
+    routine = routine_assignments(spark, data_dir)
+    study = study_assignments(spark, data_dir)
     return (spend.select("student_id", F.col("cluster").alias("spend_cluster"))
             .join(routine.select("student_id", F.col("cluster").alias("routine_cluster")),
                   "student_id")
@@ -216,8 +231,7 @@ def cluster_naming(spark: SparkSession, data_dir: str, k: int = 4,
 
     The score of a student is the sum of the three scaled study features.
     """
-    feats = _study_features(spark, data_dir).checkpoint(eager=True)
-    assigned, _ = clustering.kmeans_clusters(feats, STUDY_SCALED, k, max_iter)
+    assigned = study_assignments(spark, data_dir, k, max_iter)
     scored = assigned.withColumn("score", sum(F.col(c) for c in STUDY_SCALED))
     return name_clusters(scored, "score", READER_TAGS).select(
         "student_id", "cluster", "score", "cluster_rank", "tag")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campuslens import config
 from campuslens.functions import pack_items, unpack_items
-from campuslens.operators import cleaning, library
+from campuslens.operators import cleaning, insights, library
 from campuslens.plans.common import Workspace
 from campuslens.sources.tables import read_table
 
@@ -273,8 +273,4 @@ def landed_row_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, distinct readers and distinct non-empty titles per department and book kind."""
-    loans = _loans(spark, data_dir)
-    return (loans.groupBy("department", "book_kind")
-            .agg(F.count(F.lit(1)).alias("loans"),
-                 F.countDistinct("student_id").alias("readers"),
-                 F.countDistinct(F.when(F.col("title") != "", F.col("title"))).alias("titles")))
+    return insights.department_reading(_loans(spark, data_dir))

@@ -14,6 +14,14 @@ from campuslens.functions import cents_to_yuan, day_of
 from campuslens.plans.common import Workspace
 from campuslens.streaming import merges
 
+from campuslens.plans.library import GATE_ENTRY_MERGE_SQL
+
+# Entries and distinct students per day, stated in SQL over the raw gate log.
+DAILY_GATE_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, count(*) AS entries, count(DISTINCT student_id) AS students
+FROM ({GATE_ENTRY_MERGE_SQL}) m GROUP BY 1
+"""
+
 PAYMENTS_GLOB = "card_txns.parquet"
 SWIPES_GLOB = "gate_swipes.parquet"
 

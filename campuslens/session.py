@@ -24,6 +24,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # MLlib's FP-Growth and rule derivation shuffle RDDs of item arrays.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Streaming state (one row per open event) off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

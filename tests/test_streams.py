@@ -12,10 +12,6 @@ from campuslens.plans import streams as S
 from campuslens.streaming.merges import StreamPaths
 from tests.compare import assert_same
 
-DAILY_GATE_SQL = f"""
-SELECT CAST(ts AS DATE) AS day, count(*) AS entries, count(DISTINCT student_id) AS students
-FROM ({L.GATE_ENTRY_MERGE_SQL}) m GROUP BY 1
-"""
 
 
 def test_stream_meal_merge(spark, sf001):
@@ -35,7 +31,7 @@ def test_stream_spend_totals(spark, sf001):
 
 
 def test_stream_daily_gate_counts(spark, sf001):
-    assert_same(S.stream_daily_gate_counts(spark, sf001), sf001, DAILY_GATE_SQL)
+    assert_same(S.stream_daily_gate_counts(spark, sf001), sf001, S.DAILY_GATE_COUNTS_SQL)
 
 
 def _land(table, folder, start, stop, parts):

@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from campuslens import config
 from campuslens.operators import clustering, library, spending
 from campuslens.plans.common import Workspace
+from campuslens.plans.library import study_inputs
 from campuslens.plans.payments import PER_TERM_SPEND_SQL
 from campuslens.sources.tables import read_table
 
@@ -61,16 +62,23 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_txns")
 
 
-def spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, events: DataFrame | None) -> DataFrame:
+    return events if events is not None else spending.spend_events(_payments(spark, data_dir))
+
+
+def spend_events_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending events checkpointed, for jobs that derive several feature sets from them."""
+    return spending.spend_events(_payments(spark, data_dir)).checkpoint(eager=True)
+
+
+def spend_features(spark: SparkSession, data_dir: str,
+                   events: DataFrame | None = None) -> DataFrame:
     """Per student: cohort, per-term total and frequency, raw total and frequency."""
-    return spending.per_term_spend(spending.spend_events(_payments(spark, data_dir)))
+    return spending.per_term_spend(_events(spark, data_dir, events))
 
 
 def _study_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = library.borrow_totals(library.borrow_visits(read_table(spark, data_dir, "loans")))
-    counts = library.gate_counts(library.merge_gate_swipes(read_table(spark, data_dir,
-                                                                      "gate_swipes")))
-    feats = library.study_features(totals, counts)
+    feats = library.study_features(*study_inputs(spark, data_dir))
     # A zero maximum leaves the scaled value undefined; every value of that
     # measure is then 0, so it carries no information for the clustering.
     return feats.fillna(0.0, STUDY_SCALED)
@@ -80,17 +88,17 @@ def _study_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_level_assignments(spark: SparkSession, data_dir: str, k: int = 4,
-                            max_iter: int = 800) -> DataFrame:
+                            max_iter: int = 800, events: DataFrame | None = None) -> DataFrame:
     """Spending features of every student with an event, plus its spending-level cluster."""
-    feats = spend_features(spark, data_dir).checkpoint(eager=True)
+    feats = spend_features(spark, data_dir, events).checkpoint(eager=True)
     assigned, _ = clustering.kmeans_clusters(feats, SPEND_FEATURES, k, max_iter)
     return assigned
 
 
 def routine_assignments(spark: SparkSession, data_dir: str, k: int = 4,
-                        max_iter: int = 800) -> DataFrame:
+                        max_iter: int = 800, events: DataFrame | None = None) -> DataFrame:
     """Per-term routine counts of students with all five, plus the routine cluster."""
-    feats = spending.routine_features(spending.spend_events(_payments(spark, data_dir)))
+    feats = spending.routine_features(_events(spark, data_dir, events))
     assigned, _ = clustering.kmeans_clusters(feats.checkpoint(eager=True), ROUTINE_FEATURES, k,
                                              max_iter)
     return assigned
@@ -211,8 +219,9 @@ def cohort_reading_clusters(spark: SparkSession, data_dir: str, k: int = 4,
 
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student with all three cluster ids (students in all three)."""
-    spend = spend_level_assignments(spark, data_dir)
-    routine = routine_assignments(spark, data_dir)
+    events = spend_events_once(spark, data_dir)
+    spend = spend_level_assignments(spark, data_dir, events=events)
+    routine = routine_assignments(spark, data_dir, events=events)
     study = study_assignments(spark, data_dir)
     return (spend.select("student_id", F.col("cluster").alias("spend_cluster"))
             .join(routine.select("student_id", F.col("cluster").alias("routine_cluster")),

@@ -211,18 +211,27 @@ def student_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
                            "student_items", ["student_id"])
 
 
-def _study_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def study_inputs(spark: SparkSession, data_dir: str,
+                 reused: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Per-student loan totals and gate entry counts.
+
+    Study features read each of them twice (joined, and for the global
+    maxima), so with ``reused`` they are checkpointed: the logs are scanned
+    and aggregated once, and the per-student tables are read twice.
+    """
     totals = library.borrow_totals(library.borrow_visits(_loans(spark, data_dir)))
     counts = library.gate_counts(library.merge_gate_swipes(_swipes(spark, data_dir)))
+    if reused:
+        totals, counts = totals.checkpoint(eager=True), counts.checkpoint(eager=True)
     return totals, counts
 
 
 def study_feature_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    return library.feature_maxima(*_study_inputs(spark, data_dir))
+    return library.feature_maxima(*study_inputs(spark, data_dir, reused=False))
 
 
 def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return library.study_features(*_study_inputs(spark, data_dir))
+    return library.study_features(*study_inputs(spark, data_dir))
 
 
 def student_loan_history(spark: SparkSession, data_dir: str,

@@ -118,18 +118,24 @@ def study_features(totals: DataFrame, counts: DataFrame,
         per_term_count("loan_days", terms).alias("loan_days_per_term"),
         per_term_count("entries", terms).alias("gate_total_per_term"),
     )
-    # One-row frame: broadcasting it is bounded by construction.
-    maxima = F.broadcast(feature_maxima(totals, counts))
+    return scale_by_max(per_term, feature_maxima(totals, counts), {
+        "loan_total_per_term": ("max_loan_total", "loan_total_scaled"),
+        "loan_days_per_term": ("max_loan_days", "loan_days_scaled"),
+        "gate_total_per_term": ("max_gate_entries", "gate_total_scaled"),
+    })
 
-    def scaled(value: str, maximum: str):
-        return F.when(F.col(maximum) != 0, F.col(value) / F.col(maximum))
 
-    return per_term.crossJoin(maxima).select(
-        "student_id", "loan_total_per_term", "loan_days_per_term", "gate_total_per_term",
-        scaled("loan_total_per_term", "max_loan_total").alias("loan_total_scaled"),
-        scaled("loan_days_per_term", "max_loan_days").alias("loan_days_scaled"),
-        scaled("gate_total_per_term", "max_gate_entries").alias("gate_total_scaled"),
-    )
+def scale_by_max(df: DataFrame, maxima: DataFrame,
+                 columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Adds ``value / maximum`` columns; ``columns`` maps value -> (maximum, output).
+
+    ``maxima`` is a one-row frame (a global aggregate), so broadcasting it is
+    bounded by construction.  A zero maximum gives null.
+    """
+    joined = df.crossJoin(F.broadcast(maxima))
+    scaled = [F.when(F.col(m) != 0, F.col(v) / F.col(m)).alias(out)
+              for v, (m, out) in columns.items()]
+    return joined.select(*df.columns, *scaled)
 
 
 def loan_cohorts(loans: DataFrame) -> DataFrame:

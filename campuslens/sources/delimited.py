@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campuslens.sources.schemas import PROVINCES
+
 NULL_TOKEN = "\\N"
 
 
@@ -79,3 +81,8 @@ CLUSTER_LABELS = T.StructType([
 def read_cluster_labels(spark: SparkSession, path: str) -> DataFrame:
     """Three tab-separated cluster ids per line: spending, routine, study."""
     return read_delimited(spark, path, CLUSTER_LABELS)
+
+
+def load_provinces(spark: SparkSession, path: str) -> DataFrame:
+    """The province list from ``id<TAB>name`` lines, typed."""
+    return read_delimited(spark, path, PROVINCES)

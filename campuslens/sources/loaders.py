@@ -45,3 +45,16 @@ def load_partition(rows: DataFrame, path: str, partition_column: str, value: str
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a partitioned table with a declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def insert_overwrite_partition(rows: DataFrame, table: str, partition_column: str,
+                               value: str) -> None:
+    """Replaces one partition of a partitioned catalog table and keeps the others.
+
+    ``rows`` carries the table's data columns in order, without the partition
+    column; the value comes from the caller.  Unlike ``saveAsTable`` with
+    overwrite, which drops the other partitions, a dynamic-mode insert
+    replaces only the partition present in the rows.
+    """
+    (rows.withColumn(partition_column, F.lit(value))
+     .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))

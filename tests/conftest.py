@@ -40,6 +40,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -99,3 +99,16 @@ def test_file_inventory_skips_contents(spark):
             fh.write(text)
     rows = {r.name: r.length for r in files.file_inventory(spark, folder).collect()}
     assert rows == {"x.txt": 5, "y.txt": 1}
+
+
+def test_catalog_partition_overwrite_keeps_other_terms(spark, sf0001):
+    landed = read_table(spark, sf0001, "loans")
+    spark.sql("DROP TABLE IF EXISTS loan_terms")
+    landed.limit(0).write.partitionBy("term").format("parquet").saveAsTable("loan_terms")
+    for term in ("2015-2016-01", "2016-2017-01", "2015-2016-01"):
+        loaders.insert_overwrite_partition(landed.where(F.col("term") == term).drop("term"),
+                                           "loan_terms", "term", term)
+    loaded = spark.table("loan_terms")
+    expected = landed.where(F.col("term").isin("2015-2016-01", "2016-2017-01"))
+    assert loaded.count() == expected.count()
+    assert loaded.exceptAll(expected.select(*loaded.columns)).count() == 0

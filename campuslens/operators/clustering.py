@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.session import reliable_checkpoint
+
 FEATURES = "features"
 
 
@@ -151,7 +153,7 @@ def lloyd_fixed_start(df: DataFrame, cols: Sequence[str], k: int = 4, steps: int
     instead of recomputing its lineage.  Returns every row with ``cluster``
     (from the last step) and ``sq_distance`` to its centre after that step.
     """
-    data = df.select(order_by, *cols).checkpoint(eager=True)
+    data = reliable_checkpoint(df.select(order_by, *cols))
     first = (data.groupBy(*cols).agg(F.min(order_by).alias("_first"))
              .orderBy("_first").limit(k).collect())
     centres = [[float(r[c]) for c in cols] for r in first]
@@ -187,7 +189,7 @@ def per_group_clusters(df: DataFrame, group: str, groups: Iterable, cols: Sequen
 
     The input is checkpointed once and each group's fit reads only its rows.
     """
-    data = df.checkpoint(eager=True)
+    data = reliable_checkpoint(df)
     parts = []
     for value in groups:
         subset = data.where(F.col(group) == F.lit(value))

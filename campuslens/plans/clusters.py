@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from campuslens.session import reliable_checkpoint
 from pyspark.sql import Window
 
 from campuslens import config
@@ -68,7 +70,7 @@ def _events(spark: SparkSession, data_dir: str, events: DataFrame | None) -> Dat
 
 def spend_events_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending events checkpointed, for jobs that derive several feature sets from them."""
-    return spending.spend_events(_payments(spark, data_dir)).checkpoint(eager=True)
+    return reliable_checkpoint(spending.spend_events(_payments(spark, data_dir)))
 
 
 def spend_features(spark: SparkSession, data_dir: str,
@@ -90,7 +92,7 @@ def _study_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_level_assignments(spark: SparkSession, data_dir: str, k: int = 4,
                             max_iter: int = 800, events: DataFrame | None = None) -> DataFrame:
     """Spending features of every student with an event, plus its spending-level cluster."""
-    feats = spend_features(spark, data_dir, events).checkpoint(eager=True)
+    feats = reliable_checkpoint(spend_features(spark, data_dir, events))
     assigned, _ = clustering.kmeans_clusters(feats, SPEND_FEATURES, k, max_iter)
     return assigned
 
@@ -99,7 +101,7 @@ def routine_assignments(spark: SparkSession, data_dir: str, k: int = 4,
                         max_iter: int = 800, events: DataFrame | None = None) -> DataFrame:
     """Per-term routine counts of students with all five, plus the routine cluster."""
     feats = spending.routine_features(_events(spark, data_dir, events))
-    assigned, _ = clustering.kmeans_clusters(feats.checkpoint(eager=True), ROUTINE_FEATURES, k,
+    assigned, _ = clustering.kmeans_clusters(reliable_checkpoint(feats), ROUTINE_FEATURES, k,
                                              max_iter)
     return assigned
 
@@ -107,7 +109,7 @@ def routine_assignments(spark: SparkSession, data_dir: str, k: int = 4,
 def study_assignments(spark: SparkSession, data_dir: str, k: int = 4,
                       max_iter: int = 800) -> DataFrame:
     """Study features of students in both library logs, plus the study cluster."""
-    feats = _study_features(spark, data_dir).checkpoint(eager=True)
+    feats = reliable_checkpoint(_study_features(spark, data_dir))
     assigned, _ = clustering.kmeans_clusters(feats, STUDY_SCALED, k, max_iter)
     return assigned
 
@@ -143,7 +145,7 @@ def routine_clusters(spark: SparkSession, data_dir: str, k: int = 4,
 
 
 def _study_model(spark: SparkSession, data_dir: str, ws: Workspace, k: int, max_iter: int):
-    feats = _study_features(spark, data_dir).checkpoint(eager=True)
+    feats = reliable_checkpoint(_study_features(spark, data_dir))
     model = clustering.fit_kmeans(feats, STUDY_SCALED, k, max_iter)
     path = ws.path("study_model")
     if model is not None:

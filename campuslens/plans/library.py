@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslens.session import reliable_checkpoint
+
 from campuslens import config
 from campuslens.functions import pack_items, unpack_items
 from campuslens.operators import cleaning, insights, library
@@ -222,7 +224,7 @@ def study_inputs(spark: SparkSession, data_dir: str,
     totals = library.borrow_totals(library.borrow_visits(_loans(spark, data_dir)))
     counts = library.gate_counts(library.merge_gate_swipes(_swipes(spark, data_dir)))
     if reused:
-        totals, counts = totals.checkpoint(eager=True), counts.checkpoint(eager=True)
+        totals, counts = reliable_checkpoint(totals), reliable_checkpoint(counts)
     return totals, counts
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a session that runs these jobs; a cluster deployment sets its
 # own partition counts and memory.
@@ -68,3 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/campuslens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the checkpoint folder and cuts its lineage.
+
+    A lost executor then re-reads the files instead of recomputing the
+    chain.  The checkpoint folder is set up first if the session has none.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from campuslens import config
 from campuslens.functions import (cohort_of, day_of, parse_log_time, per_term_count, sorted_set,
                                   terms_divisor, truncate_time)
-from campuslens.operators.cleaning import exclude_terms, filter_cohorts, filter_complete_loans
+from campuslens.operators.cleaning import (exclude_terms, filter_cohorts, filter_complete_loans,
+                                           filter_period, first_borrows)
 
 
 def with_loan_time(loans: DataFrame) -> DataFrame:
@@ -148,3 +149,37 @@ def daily_traffic(entries: DataFrame) -> DataFrame:
     return (entries.groupBy(day_of("ts").alias("day"), F.hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.countDistinct("student_id").alias("students")))
+
+
+def clean_loans(loans: DataFrame, cohorts: Iterable[int] = config.ANALYSED_COHORTS,
+                period=config.LIBRARY_PERIOD) -> DataFrame:
+    """Undergraduate loans of the analysed cohorts inside the library period,
+    with each student's repeat loans of one title dropped (earliest kept).
+
+    The cohort test uses the strict student-number form; the reader type is
+    the one recorded on the loan.
+    """
+    scoped = (loans.where(F.col("reader_type") == "undergraduate")
+              .where(cohort_of("student_id").isin(*list(cohorts))))
+    firsts = first_borrows(scoped)
+    return filter_period(firsts, "ts", *period)
+
+
+def visit_conversion(entries: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per student with a library entry: days with an entry, how many of those
+    days also have a loan, and that share.
+
+    Both sides are reduced to distinct (student, day) pairs first, so the
+    join is between two tables already partitioned on its key.
+    """
+    visit_days = entries.groupBy("student_id", day_of("ts").alias("day")).agg(
+        F.lit(True).alias("_visit"))
+    loan_days = (with_loan_time(loans.select("student_id", "loan_time"))
+                 .where(F.col("ts").isNotNull())
+                 .groupBy("student_id", day_of("ts").alias("day"))
+                 .agg(F.lit(True).alias("_loan")))
+    joined = visit_days.join(loan_days, ["student_id", "day"], "left")
+    return (joined.groupBy("student_id")
+            .agg(F.count(F.lit(1)).alias("visit_days"),
+                 F.count("_loan").alias("loan_visit_days"))
+            .withColumn("conversion", F.col("loan_visit_days") / F.col("visit_days")))

@@ -153,6 +153,29 @@ SELECT department, book_kind, count(*) AS loans, count(DISTINCT student_id) AS r
 FROM loans GROUP BY department, book_kind
 """
 
+LIBRARY_LOAN_CLEANING_SQL = rf"""
+SELECT {_LOAN_COLUMNS}, ts FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY student_id, title
+    ORDER BY ts, class_code NULLS LAST, reader_type NULLS LAST, gender NULLS LAST,
+             department NULLS LAST, book_kind NULLS LAST, loan_time NULLS LAST, term NULLS LAST) AS r
+  FROM ({PARSED_LOANS_SQL}) l
+  WHERE ts IS NOT NULL AND title <> '' AND reader_type = 'undergraduate'
+    AND regexp_full_match(student_id, '\d{{4}}.{{8}}')
+    AND CAST(substr(student_id, 1, 4) AS INTEGER) BETWEEN 2013 AND 2018
+) x WHERE r = 1 AND CAST(ts AS DATE) BETWEEN DATE '2015-09-01' AND DATE '2019-01-20'
+"""
+
+LIBRARY_VISIT_CONVERSION_SQL = f"""
+WITH v AS (SELECT DISTINCT student_id, CAST(ts AS DATE) AS day FROM ({GATE_ENTRY_MERGE_SQL}) m),
+l AS (SELECT DISTINCT student_id, CAST(ts AS DATE) AS day FROM ({PARSED_LOANS_SQL}) p
+      WHERE ts IS NOT NULL)
+SELECT v.student_id, count(*) AS visit_days, count(l.day) AS loan_visit_days,
+       CAST(count(l.day) AS DOUBLE) / count(*) AS conversion
+FROM v LEFT JOIN l ON l.student_id = v.student_id AND l.day = v.day
+GROUP BY v.student_id
+"""
+
 # ------------------------------------------------------------------------ jobs
 
 
@@ -285,3 +308,16 @@ def landed_row_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, distinct readers and distinct non-empty titles per department and book kind."""
     return insights.department_reading(_loans(spark, data_dir))
+
+
+def library_loan_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans ready for analysis: undergraduates of cohorts 2013-2018, inside the
+    library period, first loan of each title per student; written as a table."""
+    ws = Workspace(spark, "loan-cleaning")
+    return ws.write(library.clean_loans(_loans(spark, data_dir)), "bookborrow_clean")
+
+
+def library_visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student: library-entry days, those with a loan the same day, and the share."""
+    entries = library.merge_gate_swipes(_swipes(spark, data_dir))
+    return library.visit_conversion(entries, _loans(spark, data_dir))

@@ -24,6 +24,8 @@ CASES = [
     (L.daily_library_traffic, L.DAILY_LIBRARY_TRAFFIC_SQL),
     (L.landed_row_dedupe, L.LANDED_ROW_DEDUPE_SQL),
     (L.department_reading, L.DEPARTMENT_READING_SQL),
+    (L.library_loan_cleaning, L.LIBRARY_LOAN_CLEANING_SQL),
+    (L.library_visit_conversion, L.LIBRARY_VISIT_CONVERSION_SQL),
 ]
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens import config
 from campuslens.functions import in_period, parse_log_time, starts_with_cohort
+from campuslens.operators.joins import lookup_join
 
 
 def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -90,19 +91,24 @@ def first_borrows(loans: DataFrame) -> DataFrame:
     """Keep each student's earliest loan of each title.
 
     Rows need a valid time and a non-empty title.  Ties go to the smallest
-    class code (nulls last), then to the other columns, so the choice is
-    repeatable.  The window is partitioned by (student, title), so no single
-    task holds more than one reader's loans of one book.
+    class code (nulls last), then to the other columns (nulls last), so the
+    choice is repeatable.  The pick is an aggregation -- the minimum of a
+    struct that starts with the ordering key -- so it is combined map-side:
+    a reader who borrows one title very often sends one row per task to the
+    shuffle, not every loan.
     """
     with_ts = loans.withColumn("ts", parse_log_time("loan_time"))
     kept = with_ts.where(F.col("ts").isNotNull() & F.col("title").isNotNull()
                          & (F.col("title") != ""))
-    order = [F.col("ts").asc(), F.col("class_code").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in loans.columns
-        if c not in ("student_id", "title", "class_code")]
-    w = Window.partitionBy("student_id", "title").orderBy(*order)
-    return (kept.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    others = [c for c in loans.columns if c not in ("student_id", "title", "class_code")]
+    order = ["class_code", *others]
+    key = [F.col("ts").alias("ts")]
+    for i, c in enumerate(order):
+        key += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    best = (kept.groupBy("student_id", "title")
+            .agg(F.min(F.struct(*key)).alias("_best")))
+    return best.select(*[F.col(c) if c in ("student_id", "title") else F.col(f"_best.{c}")
+                         for c in loans.columns], F.col("_best.ts").alias("ts"))
 
 
 def validate_payments(card_txns: DataFrame, students: DataFrame,
@@ -112,15 +118,16 @@ def validate_payments(card_txns: DataFrame, students: DataFrame,
 
     Reasons in order: ``bad_id``, ``not_undergraduate``, ``bad_time``,
     ``out_of_period``, ``missing_value``, ``bad_amount``.  Undergraduates are
-    found with a left join on the roster (deduplicated per id first), which
-    Spark may broadcast when the roster is small and shuffles otherwise.
+    found with a left lookup join on the roster (deduplicated per id first):
+    broadcast when the roster is small, salted otherwise, so a card holding a
+    large share of the payments is spread over many tasks.
     """
     years = [str(y) for y in cohorts]
     undergrads = (students.where(F.col("reader_type") == "undergraduate")
                   .select("student_id").distinct()
                   .withColumn("_undergraduate", F.lit(True)))
     ts = parse_log_time("op_time")
-    checked = card_txns.join(undergrads, "student_id", "left")
+    checked = lookup_join(card_txns, undergrads, "student_id", "left")
     reason = (
         F.when((F.length("student_id") != 12) | ~F.substring("student_id", 1, 4).isin(*years),
                F.lit("bad_id"))

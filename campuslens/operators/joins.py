@@ -1,18 +1,53 @@
-"""Join helpers."""
+"""Join helpers for lookups against tables of unknown size.
+
+A lookup joins a large table to a table keyed by the join key (a roster, an
+item dictionary).  When the lookup side is small it is broadcast, after its
+row count has been checked.  Otherwise both sides are shuffled, and a key
+that holds a large share of the large side would land in one task; the large
+side therefore gets a random salt and the lookup side is replicated once per
+salt value, so a hot key is spread over ``salt_buckets`` tasks.  The salt
+does not change the result: each large row still meets exactly the copies of
+its own key.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 100_000
+DEFAULT_SALT_BUCKETS = 16
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, and Spark shuffles both sides of the join instead.
+    A larger side is returned unmarked and the planner shuffles both sides.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Joins ``big`` to ``lookup`` (at most one lookup row per key is expected).
+
+    Broadcasts a lookup side of checked size; beyond it, salts the join so
+    that no key is handled by a single task.  ``how`` is ``inner`` or ``left``.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup, max_broadcast_rows):
+        return big.join(F.broadcast(lookup), keys, how)
+    salted_big = big.withColumn("_salt", F.floor(F.rand() * salt_buckets).cast("int"))
+    salted_lookup = lookup.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_big.join(salted_lookup, keys + ["_salt"], how).drop("_salt")

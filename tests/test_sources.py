@@ -112,3 +112,17 @@ def test_catalog_partition_overwrite_keeps_other_terms(spark, sf0001):
     expected = landed.where(F.col("term").isin("2015-2016-01", "2016-2017-01"))
     assert loaded.count() == expected.count()
     assert loaded.exceptAll(expected.select(*loaded.columns)).count() == 0
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from campuslens.operators.joins import lookup_join
+    # Made-up rows: one hot key holding most of the large side.
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("none", 2)],
+                                "k string, v int")
+    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, name string")
+    for how in ("inner", "left"):
+        plain = big.join(lookup, "k", how)
+        salted = lookup_join(big, lookup, "k", how, max_broadcast_rows=1, salt_buckets=4)
+        assert sorted(salted.collect()) == sorted(plain.collect())
+        broadcast = lookup_join(big, lookup, "k", how)
+        assert sorted(broadcast.select(*plain.columns).collect()) == sorted(plain.collect())

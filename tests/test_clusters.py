@@ -32,53 +32,62 @@ def assert_cluster_law(rows, key, features, k, group=None):
             assert own <= best + 1e-9 * max(1.0, best)
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    import os
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 def _per_term(spark, data_dir):
     return {r.student_id: (r.total_per_term, r.frequency_per_term)
             for r in P.per_term_spend(spark, data_dir).collect()}
 
 
-def test_spend_level_law(spark, sf001):
-    rows = [r.asDict() for r in C.spend_level_clusters(spark, sf001).collect()]
-    assert_cluster_law(rows, "student_id", _per_term(spark, sf001), 4)
+def test_spend_level_law(spark, tables):
+    rows = [r.asDict() for r in C.spend_level_clusters(spark, tables).collect()]
+    assert_cluster_law(rows, "student_id", _per_term(spark, tables), 4)
     totals = {r.student_id: (r.total_yuan, r.frequency)
-              for r in P.spend_totals(spark, sf001).collect()}
+              for r in P.spend_totals(spark, tables).collect()}
     assert {r["student_id"] for r in rows} == set(totals)
 
 
-def test_routine_law(spark, sf001):
-    rows = [r.asDict() for r in C.routine_clusters(spark, sf001).collect()]
+def test_routine_law(spark, tables):
+    rows = [r.asDict() for r in C.routine_clusters(spark, tables).collect()]
     feats = {r["student_id"]: [r[c] for c in C.ROUTINE_FEATURES] for r in rows}
     assert_cluster_law(rows, "student_id", feats, 4)
 
 
-def test_study_law_on_scaled_features(spark, sf001):
-    rows = [r.asDict() for r in C.study_clusters(spark, sf001).collect()]
+def test_study_law_on_scaled_features(spark, tables):
+    rows = [r.asDict() for r in C.study_clusters(spark, tables).collect()]
     scaled = {r.student_id: [r[c] or 0.0 for c in C.STUDY_SCALED]
-              for r in L.study_features(spark, sf001).collect()}
+              for r in L.study_features(spark, tables).collect()}
     assert_cluster_law(rows, "student_id", scaled, 4)
 
 
-def test_cohort_clusters_law_within_cohort(spark, sf001):
-    rows = [r.asDict() for r in C.cohort_spend_clusters(spark, sf001).collect()]
+def test_cohort_clusters_law_within_cohort(spark, tables):
+    rows = [r.asDict() for r in C.cohort_spend_clusters(spark, tables).collect()]
     feats = {r["student_id"]: (r["total_yuan"], r["frequency"]) for r in rows}
     assert {r["cohort"] for r in rows} <= set(range(2013, 2018))
     assert_cluster_law(rows, "student_id", feats, 5, group="cohort")
-    rows = [r.asDict() for r in C.cohort_reading_clusters(spark, sf001).collect()]
+    rows = [r.asDict() for r in C.cohort_reading_clusters(spark, tables).collect()]
     feats = {r["student_id"]: (r["loan_days"], r["loan_total"]) for r in rows}
     assert_cluster_law(rows, "student_id", feats, 4, group="cohort")
 
 
-def test_centres_are_member_means(spark, sf001):
-    centres = C.spend_cluster_centres(spark, sf001).collect()
-    feats = _per_term(spark, sf001)
+def test_centres_are_member_means(spark, tables):
+    centres = C.spend_cluster_centres(spark, tables).collect()
+    feats = _per_term(spark, tables)
     assert sum(c.members for c in centres) == len(feats)
     everyone = [sum(v[i] for v in feats.values()) / len(feats) for i in range(2)]
     single_cost = sum((a - everyone[0]) ** 2 + (b - everyone[1]) ** 2 for a, b in feats.values())
     assert sum(c.cost for c in centres) <= single_cost + 1e-6
 
 
-def test_roundtrip_scores_equal(spark, sf001):
-    rows = C.kmeans_model_roundtrip(spark, sf001).collect()
+def test_roundtrip_scores_equal(spark, tables):
+    rows = C.kmeans_model_roundtrip(spark, tables).collect()
     assert rows and all(r.cluster_fitted == r.cluster_loaded for r in rows)
 
 
@@ -87,8 +96,8 @@ def test_given_centres_match_sql(spark, sf001):
     assert_same(C.kmeans_cost_given(spark, sf001), sf001, C.KMEANS_COST_GIVEN_SQL)
 
 
-def test_fixed_start_matches_a_plain_lloyd_loop(spark, sf001):
-    feats = sorted(_per_term(spark, sf001).items())
+def test_fixed_start_matches_a_plain_lloyd_loop(spark, tables):
+    feats = sorted(_per_term(spark, tables).items())
     centres = []
     for _, x in feats:
         if x not in centres:
@@ -108,7 +117,7 @@ def test_fixed_start_matches_a_plain_lloyd_loop(spark, sf001):
             if members:
                 centres[i] = [sum(m[j] for m in members) / len(members) for j in range(2)]
     got = {r.student_id: (r.cluster, r.sq_distance)
-           for r in C.kmeans_fixed_start(spark, sf001).collect()}
+           for r in C.kmeans_fixed_start(spark, tables).collect()}
     for s, x in feats:
         cluster, sq = got[s]
         assert cluster == labels[s]

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuslens import config
-from campuslens.operators import mining
+from campuslens.operators import mining, spending
 from campuslens.plans import clusters
 from campuslens.plans.common import Workspace
 from campuslens.plans.payments import PARSED_PAYMENTS_SQL
 from campuslens.plans.rules import loan_visit_baskets
-from campuslens.operators import spending
 from campuslens.sources import files, jdbc, loaders, schemas
 from campuslens.sources.delimited import parse_delimited
 from campuslens.sources.results import ResultStore

@@ -232,6 +232,7 @@ def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending-level, routine and study cluster ids side by side per student."""
     return cluster_labels(spark, data_dir)
 
 

@@ -186,6 +186,7 @@ def _swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borrow_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan rows per student and day, for the analysed cohorts and terms."""
     return library.borrow_visits(_loans(spark, data_dir))
 
 
@@ -208,6 +209,7 @@ def gate_entry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Library entries per student after merging repeated swipes."""
     return library.gate_counts(library.merge_gate_swipes(_swipes(spark, data_dir)))
 
 
@@ -250,10 +252,12 @@ def study_inputs(spark: SparkSession, data_dir: str,
 
 
 def study_feature_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maxima of loan total, loan days and gate entries, each over its own table."""
     return library.feature_maxima(*study_inputs(spark, data_dir, reused=False))
 
 
 def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-term and scaled study features of students in both library logs."""
     return library.study_features(*study_inputs(spark, data_dir))
 
 
@@ -264,35 +268,43 @@ def student_loan_history(spark: SparkSession, data_dir: str,
 
 
 def cohort_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans of students whose number begins with an analysed cohort year."""
     return cleaning.filter_cohorts(_loans(spark, data_dir))
 
 
 def study_period_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans outside the term after the study period."""
     return cleaning.exclude_terms(_loans(spark, data_dir))
 
 
 def complete_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with both a title and a class code."""
     return cleaning.filter_complete_loans(_loans(spark, data_dir))
 
 
 def loan_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with missing titles and class codes filled with 'other'."""
     return cleaning.fill_loan_gaps(_loans(spark, data_dir), "other")
 
 
 def loan_first_borrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's earliest loan of each title."""
     return cleaning.first_borrows(_loans(spark, data_dir))
 
 
 def loan_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan with its student's cohort."""
     return library.loan_cohorts(_loans(spark, data_dir))
 
 
 def period_gate_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate swipes inside the library analysis period."""
     return cleaning.filter_period(library.with_swipe_time(_swipes(spark, data_dir)), "ts",
                                   *config.LIBRARY_PERIOD)
 
 
 def daily_library_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged library entries and distinct students per day and hour of day."""
     return library.daily_traffic(library.merge_gate_swipes(_swipes(spark, data_dir)))
 
 

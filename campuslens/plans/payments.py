@@ -226,45 +226,55 @@ def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yuan spent and spending events per student and category."""
     return spending.spend_by_category(spending.spend_events(_payments(spark, data_dir)))
 
 
 def meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meal swipes merged per student, day and meal category."""
     return spending.merge_meals(_payments(spark, data_dir))
 
 
 def non_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-meal swipes merged per student, clock hour and category."""
     return spending.merge_non_meals(_payments(spark, data_dir))
 
 
 def spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per student: yuan and events for meals and each routine category."""
     return spending.spend_summary(spending.spend_events(_payments(spark, data_dir)))
 
 
 def per_term_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-student spending and events divided by the cohort's observed terms."""
     return (spending.per_term_spend(spending.spend_events(_payments(spark, data_dir)))
             .select("student_id", "cohort", "total_per_term", "frequency_per_term"))
 
 
 def routine_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-term breakfast, lunch, dinner, water and shopping events per student."""
     return spending.routine_features(spending.spend_events(_payments(spark, data_dir)))
 
 
 def spend_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its spending category."""
     return spending.classify_spend(_payments(spark, data_dir))
 
 
 def non_meal_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose description is not the meal text (nulls excluded)."""
     return cleaning.filter_category(_payments(spark, data_dir), "description", config.MEAL,
                                     negate=True)
 
 
 def period_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments inside the payment analysis period."""
     return cleaning.filter_period(spending.with_payment_time(_payments(spark, data_dir)),
                                   "ts", *config.PAYMENT_PERIOD)
 
 
 def complete_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with no null field."""
     return cleaning.drop_incomplete(_payments(spark, data_dir))
 
 

@@ -77,25 +77,30 @@ def daily_gate_counts_stream(spark: SparkSession, source_dir: str, paths: merges
 
 
 def stream_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming meal merge per student, day and meal category."""
     return meal_merge_stream(spark, data_dir, _paths(Workspace(spark, "stream-meals")),
                              PAYMENTS_GLOB)
 
 
 def stream_non_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming hourly merge of non-meal payments."""
     return non_meal_merge_stream(spark, data_dir, _paths(Workspace(spark, "stream-non-meals")),
                                  PAYMENTS_GLOB)
 
 
 def stream_gate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming gate merge per student, name and minute."""
     return gate_entries_stream(spark, data_dir, _paths(Workspace(spark, "stream-gate")),
                                SWIPES_GLOB)
 
 
 def stream_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming yuan and events per student and category."""
     return spend_totals_stream(spark, data_dir, _paths(Workspace(spark, "stream-spend")),
                                PAYMENTS_GLOB)
 
 
 def stream_daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming library entries and students per day."""
     return daily_gate_counts_stream(spark, data_dir,
                                     _paths(Workspace(spark, "stream-gate-daily")), SWIPES_GLOB)

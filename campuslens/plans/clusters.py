@@ -30,7 +30,7 @@ GIVEN_SPEND_CENTRES = [(0.0, 0.0), (50.0, 50.0), (200.0, 150.0), (600.0, 300.0)]
 # Tags of study clusters, from the most to the least intense.
 READER_TAGS = ("very active reader", "active reader", "ordinary reader", "inactive reader")
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- results stated in plain SQL
 
 # Assignment to the given centres and its cost, over per-term spending features.
 _GIVEN_DISTANCES_SQL = """

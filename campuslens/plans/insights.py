@@ -8,7 +8,7 @@ from campuslens.operators import insights, library, spending
 from campuslens.plans.payments import SPEND_EVENTS_SQL, SPEND_TOTALS_SQL
 from campuslens.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- results stated in plain SQL
 
 TERM_CATEGORY_SPEND_SQL = f"""
 SELECT CASE WHEN month(ts) >= 9 THEN format('{{}}-{{}}-01', year(ts), year(ts) + 1)

@@ -15,7 +15,7 @@ from campuslens.plans.common import Workspace
 from campuslens.session import reliable_checkpoint
 from campuslens.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- results stated in plain SQL
 
 _TIME_SQL = r"""CASE WHEN regexp_full_match({col}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
 THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"""

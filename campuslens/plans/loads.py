@@ -17,7 +17,7 @@ from campuslens.sources.delimited import parse_delimited
 from campuslens.sources.results import ResultStore
 from campuslens.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- results stated in plain SQL
 
 PAYMENT_LOAD_SQL = f"""
 SELECT student_id, op_time, ts, op_count, amount_cents, description, terminal_id

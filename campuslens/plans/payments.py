@@ -16,7 +16,7 @@ from campuslens.plans.common import Workspace
 from campuslens.sources.sinks import save_table
 from campuslens.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- results stated in plain SQL
 
 # Payments with the parsed time: exact yyyy-MM-dd HH:mm:ss text only.
 PARSED_PAYMENTS_SQL = r"""

@@ -11,7 +11,7 @@ from campuslens.sources.delimited import parse_delimited
 from campuslens.sources.schemas import GATE_SWIPES
 from campuslens.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- results stated in plain SQL
 
 _OK_TIME = r"""(regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
   AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"""

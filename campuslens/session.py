@@ -46,8 +46,9 @@ def build_session(master: str | None = None, app_name: str = "campuslens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir``; if the session has none, a private folder
-    is made and registered so that ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir``; if the session has none, a local session
+    gets a private folder (registered so that ``DataFrame.checkpoint`` works
+    too) and a cluster session is refused.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,8 +59,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             # getCheckpointDir returns <root>/<application uuid>.
             root = current.rsplit("/", 1)[0]
-        else:
+        elif sc.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="campuslens-")
+        else:
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...): executors "
+                "on other machines cannot reach a folder local to this one")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +118,11 @@ def current_state(spark: SparkSession, output: str, keys: Sequence[str],
     """
     values = [f.name for f in schema.fields if f.name not in keys]
     log_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    log = spark.read.schema(log_schema).parquet(output)
+    try:
+        log = spark.read.schema(log_schema).parquet(output)
+    except AnalysisException:
+        # No batch has produced output yet (nothing has landed).
+        return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]).select(

@@ -59,3 +59,14 @@ def test_restart_counts_every_row_once(spark, sf001):
     # A run with nothing new must leave the result unchanged.
     final = S.meal_merge_stream(spark, landing, paths)
     assert_same(final, sf001, P.MEAL_MERGE_SQL)
+
+
+def test_nothing_landed_gives_an_empty_result(spark):
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    paths = StreamPaths(checkpoint=os.path.join(work, "checkpoint"),
+                        output=os.path.join(work, "updates"))
+    out = S.gate_entries_stream(spark, landing, paths)
+    assert out.count() == 0
+    assert out.columns == ["student_id", "name", "minute", "ts"]

@@ -132,6 +132,10 @@ def test_six_points_known_answer(spark):
     model = clustering.fit_kmeans(df, ["x", "y", "z"], k=2, max_iter=20, seed=1)
     centres = sorted(tuple(round(float(v), 9) for v in c) for c in model.clusterCenters())
     assert centres == [(0.1, 0.1, 0.1), (9.1, 9.1, 9.1)]
+    frame = clustering.centres_frame(spark, model, ["cx", "cy", "cz"]).orderBy("cluster").collect()
+    assert [(r.cluster, round(r.cx, 9)) for r in frame] == [(0, 0.1), (1, 9.1)]
+    labels = {r.x: r.cluster for r in clustering.assign(df, model, ["x", "y", "z"]).collect()}
+    assert labels[0.0] == labels[0.2] == 0 and labels[9.0] == labels[9.2] == 1
     cost = clustering.cluster_summary(clustering.assign(df, model, ["x", "y", "z"]),
                                       ["x", "y", "z"], ["cx", "cy", "cz"]).agg({"cost": "sum"})
     assert cost.collect()[0][0] == pytest.approx(0.12)

@@ -13,6 +13,7 @@ Given centres, assignment and cost are plain column expressions with no join.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -184,18 +185,25 @@ def load_model(path: str) -> KMeansModel:
 
 
 def per_group_clusters(df: DataFrame, group: str, groups: Iterable, cols: Sequence[str],
-                       k: int, max_iter: int, seed: int = 42) -> DataFrame:
+                       k: int, max_iter: int, seed: int = 42,
+                       concurrent_fits: int = 4) -> DataFrame:
     """A separate K-Means model for each listed group value, results unioned.
 
     The input is checkpointed once and each group's fit reads only its rows.
+    Each fit is a distributed job; up to ``concurrent_fits`` of them are
+    submitted at once, so small groups do not leave the cluster idle while
+    they iterate one after another.
     """
     data = reliable_checkpoint(df)
-    parts = []
-    for value in groups:
+    values = list(groups)
+
+    def fit_one(value):
         subset = data.where(F.col(group) == F.lit(value))
-        model = fit_kmeans(subset, cols, k, max_iter, seed)
-        if model is not None:
-            parts.append(assign(subset, model, cols))
+        return subset, fit_kmeans(subset, cols, k, max_iter, seed)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_fits, len(values)))) as pool:
+        fitted = list(pool.map(fit_one, values))
+    parts = [assign(subset, model, cols) for subset, model in fitted if model is not None]
     if not parts:
         return data.withColumn("cluster", F.lit(None).cast("int")).limit(0)
     out = parts[0]

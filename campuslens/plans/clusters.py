@@ -7,6 +7,8 @@ clustered with K-Means.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -219,11 +221,17 @@ def cohort_reading_clusters(spark: SparkSession, data_dir: str, k: int = 4,
 
 
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per student with all three cluster ids (students in all three)."""
+    """One row per student with all three cluster ids (students in all three).
+
+    The three clusterings are independent distributed fits; they are
+    submitted together so that their small per-iteration jobs overlap.
+    """
     events = spend_events_once(spark, data_dir)
-    spend = spend_level_assignments(spark, data_dir, events=events)
-    routine = routine_assignments(spark, data_dir, events=events)
-    study = study_assignments(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        spend_f = pool.submit(spend_level_assignments, spark, data_dir, events=events)
+        routine_f = pool.submit(routine_assignments, spark, data_dir, events=events)
+        study_f = pool.submit(study_assignments, spark, data_dir)
+        spend, routine, study = spend_f.result(), routine_f.result(), study_f.result()
     return (spend.select("student_id", F.col("cluster").alias("spend_cluster"))
             .join(routine.select("student_id", F.col("cluster").alias("routine_cluster")),
                   "student_id")

@@ -90,12 +90,15 @@ def student_baskets(loans: DataFrame) -> DataFrame:
 
 
 def feature_maxima(totals: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row: maxima of loan total, loan days and gate entries, each over its own table."""
-    loans_max = totals.agg(F.max("loan_total").alias("max_loan_total"),
-                           F.max("loan_days").alias("max_loan_days"))
-    gate_max = counts.agg(F.max("entries").alias("max_gate_entries"))
-    # Both sides are global aggregates of exactly one row.
-    return loans_max.crossJoin(gate_max)
+    """One row: maxima of loan total, loan days and gate entries, each over its own table.
+
+    The gate maximum is a scalar subquery, so the two global aggregates are
+    combined without a join.
+    """
+    gate_max = counts.select(F.max("entries")).scalar()
+    return (totals.agg(F.max("loan_total").alias("max_loan_total"),
+                       F.max("loan_days").alias("max_loan_days"))
+            .select("*", gate_max.alias("max_gate_entries")))
 
 
 def study_features(totals: DataFrame, counts: DataFrame,
@@ -130,13 +133,15 @@ def scale_by_max(df: DataFrame, maxima: DataFrame,
                  columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Adds ``value / maximum`` columns; ``columns`` maps value -> (maximum, output).
 
-    ``maxima`` is a one-row frame (a global aggregate), so broadcasting it is
-    bounded by construction.  A zero maximum gives null.
+    ``maxima`` is a one-row frame (a global aggregate); each maximum enters as
+    a scalar subquery, computed once and used as a constant.  A zero maximum
+    gives null.
     """
-    joined = df.crossJoin(F.broadcast(maxima))
-    scaled = [F.when(F.col(m) != 0, F.col(v) / F.col(m)).alias(out)
-              for v, (m, out) in columns.items()]
-    return joined.select(*df.columns, *scaled)
+    scaled = []
+    for v, (m, out) in columns.items():
+        maximum = maxima.select(m).scalar()
+        scaled.append(F.when(maximum != 0, F.col(v) / maximum).alias(out))
+    return df.select(*df.columns, *scaled)
 
 
 def loan_cohorts(loans: DataFrame) -> DataFrame:

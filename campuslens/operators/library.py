@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens import config
-from campuslens.functions import (cohort_of, day_of, parse_log_time, per_term_count, sorted_set,
-                                  terms_divisor, truncate_time)
+from campuslens.functions import (cohort_of, day_of, in_period, parse_log_time, per_term_count,
+                                  sorted_set, terms_divisor, truncate_time)
 from campuslens.operators.cleaning import (exclude_terms, filter_cohorts, filter_complete_loans,
-                                           filter_period, first_borrows)
+                                           first_borrows)
 
 
 def with_loan_time(loans: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ def study_features(totals: DataFrame, counts: DataFrame,
     """Per student in both logs: per-term loan total, loan days and entries, and
     the same divided by the raw maxima of :func:`feature_maxima`.
 
-    Both inputs are aggregated by student, so the join reuses their hash
-    partitioning and adds no shuffle.  With ``missing="zero"`` a student in
+    Both inputs are keyed by student, so the join is on an already
+    partitioned, skew-free key.  With ``missing="zero"`` a student in
     only one log is kept with zeros for the other.
     """
     how = {"drop": "inner", "zero": "full"}[missing]
@@ -161,13 +161,14 @@ def clean_loans(loans: DataFrame, cohorts: Iterable[int] = config.ANALYSED_COHOR
     """Undergraduate loans of the analysed cohorts inside the library period,
     with each student's repeat loans of one title dropped (earliest kept).
 
-    The cohort test uses the strict student-number form; the reader type is
-    the one recorded on the loan.
+    The period is applied first, so a loan before the period does not hide a
+    re-loan inside it.  The cohort test uses the strict student-number form;
+    the reader type is the one recorded on the loan.
     """
     scoped = (loans.where(F.col("reader_type") == "undergraduate")
-              .where(cohort_of("student_id").isin(*list(cohorts))))
-    firsts = first_borrows(scoped)
-    return filter_period(firsts, "ts", *period)
+              .where(cohort_of("student_id").isin(*list(cohorts)))
+              .where(in_period(parse_log_time("loan_time"), *period)))
+    return first_borrows(scoped)
 
 
 def visit_conversion(entries: DataFrame, loans: DataFrame) -> DataFrame:

@@ -161,7 +161,8 @@ SELECT {_LOAN_COLUMNS}, ts FROM (
   WHERE ts IS NOT NULL AND title <> '' AND reader_type = 'undergraduate'
     AND regexp_full_match(student_id, '\d{{4}}.{{8}}')
     AND CAST(substr(student_id, 1, 4) AS INTEGER) BETWEEN 2013 AND 2018
-) x WHERE r = 1 AND CAST(ts AS DATE) BETWEEN DATE '2015-09-01' AND DATE '2019-01-20'
+    AND CAST(ts AS DATE) BETWEEN DATE '2015-09-01' AND DATE '2019-01-20'
+) x WHERE r = 1
 """
 
 LIBRARY_VISIT_CONVERSION_SQL = f"""

@@ -9,6 +9,7 @@ Session settings read by :meth:`ResultStore.from_session`:
 * ``spark.campuslens.results.url`` -- JDBC URL of the result database
 * ``spark.campuslens.results.user`` / ``.password`` / ``.driver`` -- connection properties
 * ``spark.campuslens.results.batchsize`` -- rows per insert batch (default 1000)
+* ``spark.campuslens.results.varchar`` -- width of text columns in created tables (default 4096)
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from campuslens.sources.sinks import save_table
 _PREFIX = "spark.campuslens.results."
 
 
-def _text_columns_as_varchar(df: DataFrame, width: int = 1024) -> str:
+def _text_columns_as_varchar(df: DataFrame, width: int) -> str:
     # JDBC writers map strings to CLOB/TEXT by default, which many databases
     # cannot filter or index; declare them as VARCHAR instead.
     return ", ".join(f"{f.name} VARCHAR({width})" for f in df.schema.fields
@@ -31,13 +32,14 @@ class ResultStore:
     """Publishes DataFrames to a JDBC database or, without a URL, to a folder."""
 
     def __init__(self, url: str | None = None, properties: dict[str, str] | None = None,
-                 folder: str | None = None, batch_size: int = 1000):
+                 folder: str | None = None, batch_size: int = 1000, varchar_width: int = 4096):
         if not url and not folder:
             raise ValueError("a JDBC url or a folder is needed")
         self.url = url
         self.properties = dict(properties or {})
         self.folder = folder.rstrip("/") if folder else None
         self.batch_size = batch_size
+        self.varchar_width = varchar_width
 
     @classmethod
     def from_session(cls, spark: SparkSession, folder: str) -> ResultStore:
@@ -50,7 +52,9 @@ class ResultStore:
             if value:
                 props[key] = value
         batch = int(conf.get(_PREFIX + "batchsize", "1000"))
-        return cls(url=url or None, properties=props, folder=folder, batch_size=batch)
+        width = int(conf.get(_PREFIX + "varchar", "4096"))
+        return cls(url=url or None, properties=props, folder=folder, batch_size=batch,
+                   varchar_width=width)
 
     def write(self, df: DataFrame, table: str, mode: str) -> None:
         if mode not in ("append", "overwrite"):
@@ -59,7 +63,7 @@ class ResultStore:
             writer = (df.write.format("jdbc").mode(mode)
                       .option("url", self.url).option("dbtable", table)
                       .option("batchsize", self.batch_size).options(**self.properties))
-            text_columns = _text_columns_as_varchar(df)
+            text_columns = _text_columns_as_varchar(df, self.varchar_width)
             if text_columns:
                 writer = writer.option("createTableColumnTypes", text_columns)
             writer.save()

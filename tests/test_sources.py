@@ -126,3 +126,21 @@ def test_salted_lookup_equals_plain_join(spark):
         assert sorted(salted.collect()) == sorted(plain.collect())
         broadcast = lookup_join(big, lookup, "k", how)
         assert sorted(broadcast.select(*plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_result_store_reads_session_settings(spark):
+    spark.conf.set("spark.campuslens.results.batchsize", "250")
+    try:
+        store = ResultStore.from_session(spark, _folder())
+        assert store.url is None and store.batch_size == 250 and store.varchar_width == 4096
+    finally:
+        spark.conf.unset("spark.campuslens.results.batchsize")
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from campuslens.__main__ import jobs, main
+    assert {"spend_statistics", "class_rules", "stream_meal_merge"} <= set(jobs())
+    out = _folder() + "/leaderboard"
+    assert main(["run", "reader_leaderboard", "--data", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
+    assert main(["run", "no_such_job", "--data", sf0001]) == 2

@@ -144,3 +144,16 @@ def test_command_line_lists_and_runs(spark, sf0001, capsys):
     assert main(["run", "reader_leaderboard", "--data", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
     assert main(["run", "no_such_job", "--data", sf0001]) == 2
+
+
+def test_catalog_sinks_round_trip(spark):
+    from campuslens.sources.sinks import insert_into, save_as_table
+    from campuslens.sources.tables import scan_table
+    spark.sql("DROP TABLE IF EXISTS spend_stats_sink")
+    df = spark.createDataFrame([("201500000001", "lunch", 1.5, 2)],
+                               "student_id string, category string, total_yuan double, frequency bigint")
+    save_as_table(df, "spend_stats_sink", mode="error")
+    insert_into(df, "spend_stats_sink")
+    assert scan_table(spark, "spend_stats_sink").count() == 2
+    save_as_table(df, "spend_stats_sink", mode="overwrite")
+    assert scan_table(spark, "spend_stats_sink").count() == 1

@@ -63,3 +63,14 @@ def test_study_features_join_reuses_aggregate_partitioning(spark, sf001):
     text = plan(library.study_features(totals, counts))
     assert "Python" not in text
     assert "CartesianProduct" not in text
+
+
+def test_no_cross_joins_in_feature_and_mining_jobs(spark, sf001):
+    from campuslens.plans import library as L
+    from campuslens.plans import payments as P
+    from campuslens.plans import rules as R
+    jobs = [L.study_features, L.study_feature_maxima, R.itemset_support, R.mining_summary,
+            P.spend_summary, P.per_term_spend]
+    for job in jobs:
+        text = plan(job(spark, sf001))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, job

@@ -79,3 +79,24 @@ def department_reading(loans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.countDistinct("student_id").alias("readers"),
         F.countDistinct(F.when(F.col("title") != "", F.col("title"))).alias("titles"))
+
+
+def spending_spikes(events: DataFrame, factor: float = 3.0, min_weeks: int = 4) -> DataFrame:
+    """Weeks in which a student spent at least ``factor`` times their own median week.
+
+    Weeks start on Monday and count only when the student had a spending
+    event in them; students with fewer than ``min_weeks`` such weeks are not
+    judged.  The median of a student's weekly totals is exact (one value per
+    week, so a student's list is bounded by the weeks of the log).
+    """
+    weekly = (events.groupBy("student_id", F.date_trunc("week", "ts").cast("date").alias("week"))
+              .agg(F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("cents")))
+    usual = weekly.groupBy("student_id").agg(
+        F.median(F.col("cents") / 100).alias("median_week_yuan"),
+        F.count(F.lit(1)).alias("weeks"))
+    judged = weekly.join(usual.where(F.col("weeks") >= min_weeks), "student_id")
+    week_yuan = F.col("cents") / 100
+    return (judged.where((F.col("median_week_yuan") > 0)
+                         & (week_yuan >= F.lit(factor) * F.col("median_week_yuan")))
+            .select("student_id", "week", week_yuan.alias("week_yuan"), "median_week_yuan",
+                    (week_yuan / F.col("median_week_yuan")).alias("ratio")))

@@ -28,6 +28,18 @@ LEFT JOIN provinces p ON p.province_id = s.province_id
 GROUP BY p.province
 """
 
+SPENDING_SPIKES_SQL = f"""
+WITH w AS (SELECT student_id, CAST(date_trunc('week', ts) AS DATE) AS week,
+                  coalesce(sum(amount_cents), 0) AS cents
+           FROM ({SPEND_EVENTS_SQL}) e GROUP BY 1, 2),
+u AS (SELECT student_id, median(cents / 100.0) AS median_week_yuan, count(*) AS weeks
+      FROM w GROUP BY 1)
+SELECT w.student_id, w.week, w.cents / 100.0 AS week_yuan, u.median_week_yuan,
+       (w.cents / 100.0) / u.median_week_yuan AS ratio
+FROM w JOIN u USING (student_id)
+WHERE u.weeks >= 4 AND u.median_week_yuan > 0 AND w.cents / 100.0 >= 3.0 * u.median_week_yuan
+"""
+
 # Exact counterparts of the approximate jobs, for checking their error.
 EXACT_TITLE_READERS_SQL = """
 SELECT title, count(DISTINCT student_id) AS readers FROM loans WHERE title <> '' GROUP BY title
@@ -73,3 +85,8 @@ def province_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.province_spend(spending.total_cents(_events(spark, data_dir)),
                                    read_table(spark, data_dir, "students"),
                                    read_table(spark, data_dir, "provinces"))
+
+
+def spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a student spent at least three times their own median week."""
+    return insights.spending_spikes(_events(spark, data_dir))

@@ -17,6 +17,7 @@ CASES = [
     (Q.gate_lines_validation, Q.GATE_LINES_VALIDATION_SQL),
     (I.term_category_spend, I.TERM_CATEGORY_SPEND_SQL),
     (I.province_spend, I.PROVINCE_SPEND_SQL),
+    (I.spending_spikes, I.SPENDING_SPIKES_SQL),
 ]
 
 

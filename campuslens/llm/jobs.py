@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import mixing, packing, sharding
+from campuslens.llm import classifier, mixing, packing, sharding, vectors
 from campuslens.llm.shipping import ship_package
 
 
@@ -35,6 +35,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best inner products for every vector whose id is divisible by 50."""
+    table = vectors.quantise(_table(spark, data_dir, "embeddings"))
+    return vectors.top_k_search(table, table.where("vec_id % 50 = 0"), 5)
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A third of the documents, chosen by id, from which no label is learnt."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = classifier.train_classifier(docs, _table(spark, data_dir, "labels"),
+                                        usable=~held_out())
+    return classifier.score_texts(docs, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import classifier, mixing, packing, sharding, vectors
+from campuslens.llm import classifier, mixing, packing, rules, sharding, vectors, warc
 from campuslens.llm.shipping import ship_package
+from campuslens.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written as WARC archives and read back, without their payloads."""
+    archives = run_folder(spark, "archives")
+    warc.write_warc(_table(spark, data_dir, "pages"), archives)
+    return warc.read_warc(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality rules for every document, with the lines that its source repeats."""
+    return rules.check_quality(_table(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best inner products for every vector whose id is divisible by 50."""
     table = vectors.quantise(_table(spark, data_dir, "embeddings"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import classifier, mixing, packing, rules, sharding, vectors, warc
+from campuslens.llm import (classifier, mixing, packing, rules, sharding, similarity, vectors,
+                            warc)
 from campuslens.llm.shipping import ship_package
 from campuslens.session import run_folder
 
@@ -24,6 +25,11 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(None).cast("int").alias("grown_shard")))
 
 
+def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.9 on 3-word shingles."""
+    return similarity.similar_documents(_table(spark, data_dir, "documents"), words=3, threshold=0.9)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return mixing.mix_plan(_table(spark, data_dir, "documents")).select(

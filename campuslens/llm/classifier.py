@@ -191,3 +191,14 @@ def score_texts(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text")).mapInArrow(
         score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: FactorisationMachine, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.score(r) for r in text_features(batch.column("text"))]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import (classifier, mixing, packing, rules, sharding, similarity, vectors,
-                            warc)
+from campuslens.llm import (classifier, mixing, packing, passages, rules, sharding, similarity,
+                            vectors, warc)
 from campuslens.llm.shipping import ship_package
 from campuslens.session import run_folder
 
@@ -30,6 +30,11 @@ def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_documents(_table(spark, data_dir, "documents"), words=3, threshold=0.9)
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return mixing.mix_plan(_table(spark, data_dir, "documents")).select(

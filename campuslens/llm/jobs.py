@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import (classifier, mixing, packing, passages, rules, sharding, similarity,
-                            vectors, warc)
+from campuslens.llm import (classifier, extraction, mixing, packing, passages, rules, sharding,
+                            similarity, vectors, warc)
 from campuslens.llm.shipping import ship_package
 from campuslens.session import run_folder
 
@@ -66,6 +66,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.top_k_search(table, table.where("vec_id % 50 = 0"), 5)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    return extraction.extract_text(pages, extraction.train_labeller(pages)).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
 def held_out(doc_id: str = "doc_id"):
     """A third of the documents, chosen by id, from which no label is learnt."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1

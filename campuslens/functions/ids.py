@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COHORT_ID_PATTERN = r"^(\d{4}).{8}$"
+COHORT_ID_PATTERN = r"^(\d{4}).{8}\z"
 
 
 def _c(col: str | Column) -> Column:

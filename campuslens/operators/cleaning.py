@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from campuslens import config
 from campuslens.functions import in_period, parse_log_time, starts_with_cohort
-from campuslens.operators.joins import lookup_join
 
 
 def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -118,16 +117,16 @@ def validate_payments(card_txns: DataFrame, students: DataFrame,
 
     Reasons in order: ``bad_id``, ``not_undergraduate``, ``bad_time``,
     ``out_of_period``, ``missing_value``, ``bad_amount``.  Undergraduates are
-    found with a left lookup join on the roster (deduplicated per id first):
-    broadcast when the roster is small, salted otherwise, so a card holding a
-    large share of the payments is spread over many tasks.
+    found with a left join on the roster (deduplicated per id first).  Spark
+    broadcasts a small roster, and adaptive execution splits the partition of a
+    card that holds a large share of the payments.
     """
     years = [str(y) for y in cohorts]
     undergrads = (students.where(F.col("reader_type") == "undergraduate")
                   .select("student_id").distinct()
                   .withColumn("_undergraduate", F.lit(True)))
     ts = parse_log_time("op_time")
-    checked = lookup_join(card_txns, undergrads, "student_id", "left")
+    checked = card_txns.join(undergrads, "student_id", "left")
     reason = (
         F.when((F.length("student_id") != 12) | ~F.substring("student_id", 1, 4).isin(*years),
                F.lit("bad_id"))

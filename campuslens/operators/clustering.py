@@ -2,8 +2,8 @@
 
 Fitting uses ``pyspark.ml.clustering.KMeans``: every iteration is one
 distributed pass that sums members per centre, and only the k centres travel
-to the driver.  The tolerance defaults to 0, so a fit stops at a fixed point
-of Lloyd's algorithm (or at ``max_iter``): each centre is then its members'
+to the driver.  A fit stops when no centre moves by more than a tiny tolerance, which
+sums that arrive in another order do not exceed (or at ``max_iter``): each centre is then its members'
 mean and each student sits with the nearest centre.  Cluster ids are
 renumbered by sorted centre so that equal models give equal ids.
 
@@ -51,7 +51,7 @@ def centre_order(model: KMeansModel) -> list[int]:
 
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, max_iter: int, seed: int = 42,
-               tol: float = 0.0) -> KMeansModel | None:
+               tol: float = 1e-8) -> KMeansModel | None:
     """Fits K-Means on the columns; ``None`` when there are no rows.
 
     The assembled features are persisted for the iterations and released

@@ -1,32 +1,34 @@
 """Dashboard measures: approximate counts and quantiles, term and province views.
 
-Approximate distinct counts use HyperLogLog++ sketches and quantiles the
-Greenwald-Khanna summary; both are merged across partitions, so their memory
-per group is fixed whatever the group size.
+Approximate distinct counts use HyperLogLog sketches, which start small and stay
+exact for a few values, and quantiles the Greenwald-Khanna summary; both are merged
+across partitions, and their memory per group is bounded whatever the group size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions import cents_to_yuan, cohort_of, day_of, school_term
-from campuslens.operators.joins import bounded_broadcast
 
-# Relative standard deviation of the distinct-count sketches: a 5% error is
-# five standard deviations away.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketches' registers: a standard error of about 0.7%.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile summaries: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(col: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_BITS))
+
+
 def approx_readers_per_title(loans: DataFrame) -> DataFrame:
     """Per non-empty title, the approximate number of distinct readers."""
     titled = loans.where(F.col("title").isNotNull() & (F.col("title") != ""))
     return titled.groupBy("title").agg(
-        F.approx_count_distinct("student_id", DISTINCT_RSD).alias("readers"))
+        _distinct("student_id").alias("readers"))
 
 
 def approx_spend_quantiles(totals: DataFrame,
@@ -45,7 +47,7 @@ def approx_daily_visitors(swipes_with_ts: DataFrame) -> DataFrame:
     """Per day: approximate distinct students and the exact number of swipes."""
     valid = swipes_with_ts.where(F.col("ts").isNotNull() & F.col("student_id").isNotNull())
     return valid.groupBy(day_of("ts").alias("day")).agg(
-        F.approx_count_distinct("student_id", DISTINCT_RSD).alias("visitors"),
+        _distinct("student_id").alias("visitors"),
         F.count(F.lit(1)).alias("swipes"))
 
 
@@ -65,7 +67,7 @@ def province_spend(total_cents: DataFrame, students: DataFrame, provinces: DataF
     """
     undergrads = (students.where(F.col("reader_type") == "undergraduate")
                   .select("student_id", "province_id"))
-    named = undergrads.join(bounded_broadcast(provinces), "province_id", "left")
+    named = undergrads.join(provinces, "province_id", "left")
     joined = total_cents.join(named, "student_id")
     return (joined.groupBy("province")
             .agg(F.count(F.lit(1)).alias("students"), F.sum("cents").alias("_cents"))

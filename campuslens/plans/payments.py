@@ -289,16 +289,13 @@ def student_payment_preview(spark: SparkSession, data_dir: str,
 def payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with the first reason it is rejected, or null when valid.
 
-    Valid rows go to the clean payment partition and the others, with their
-    reason, to the quarantine partition; the returned frame is both, read back.
+    Valid rows go to the clean payment table and the others, with their reason,
+    to the quarantine table; the returned frame is both, read back.
     """
     ws = Workspace(spark, "payment-validation")
     checked = cleaning.validate_payments(_payments(spark, data_dir),
                                          read_table(spark, data_dir, "students"))
-    status = F.when(F.col("reject_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    # One pass writes both tables: partition status=clean holds the valid
-    # rows, status=quarantine the rejected rows with their reasons.
-    save_table(checked.withColumn("status", status), ws.path("payments_checked"),
-               mode="overwrite", partition_by=["status"])
-    stored = spark.read.parquet(ws.path("payments_checked"))
-    return stored.select(*checked.columns)
+    checked = ws.write(checked, "payments_checked")
+    clean = ws.write(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"), "payments_clean")
+    quarantine = ws.write(checked.where(F.col("reject_reason").isNotNull()), "payments_quarantine")
+    return clean.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(quarantine)

@@ -22,8 +22,10 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS entries, count(DISTINCT student_id)
 FROM ({GATE_ENTRY_MERGE_SQL}) m GROUP BY 1
 """
 
-PAYMENTS_GLOB = "card_txns.parquet"
-SWIPES_GLOB = "gate_swipes.parquet"
+# As patterns, these names read a table that is one file and one that is a folder of
+# part files; a stream does not accept the plain path of a file.
+PAYMENTS = "card_txns.parque[t]"
+SWIPES = "gate_swipes.parque[t]"
 
 
 def _paths(ws: Workspace) -> merges.StreamPaths:
@@ -78,29 +80,29 @@ def daily_gate_counts_stream(spark: SparkSession, source_dir: str, paths: merges
 
 def stream_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming meal merge per student, day and meal category."""
-    return meal_merge_stream(spark, data_dir, _paths(Workspace(spark, "stream-meals")),
-                             PAYMENTS_GLOB)
+    return meal_merge_stream(spark, f"{data_dir}/{PAYMENTS}",
+                             _paths(Workspace(spark, "stream-meals")))
 
 
 def stream_non_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly merge of non-meal payments."""
-    return non_meal_merge_stream(spark, data_dir, _paths(Workspace(spark, "stream-non-meals")),
-                                 PAYMENTS_GLOB)
+    return non_meal_merge_stream(spark, f"{data_dir}/{PAYMENTS}",
+                             _paths(Workspace(spark, "stream-non-meals")))
 
 
 def stream_gate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming gate merge per student, name and minute."""
-    return gate_entries_stream(spark, data_dir, _paths(Workspace(spark, "stream-gate")),
-                               SWIPES_GLOB)
+    return gate_entries_stream(spark, f"{data_dir}/{SWIPES}",
+                             _paths(Workspace(spark, "stream-gate")))
 
 
 def stream_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming yuan and events per student and category."""
-    return spend_totals_stream(spark, data_dir, _paths(Workspace(spark, "stream-spend")),
-                               PAYMENTS_GLOB)
+    return spend_totals_stream(spark, f"{data_dir}/{PAYMENTS}",
+                             _paths(Workspace(spark, "stream-spend")))
 
 
 def stream_daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming library entries and students per day."""
-    return daily_gate_counts_stream(spark, data_dir,
-                                    _paths(Workspace(spark, "stream-gate-daily")), SWIPES_GLOB)
+    return daily_gate_counts_stream(spark, f"{data_dir}/{SWIPES}",
+                                    _paths(Workspace(spark, "stream-gate-daily")))

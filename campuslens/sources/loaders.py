@@ -5,7 +5,7 @@ Three load modes, as the logs arrive:
 * payments are appended to a table whose schema is declared up front;
 * the gate log replaces its whole table on every load;
 * loans are loaded one school term at a time into that term's partition,
-  replacing the term and keeping all others (dynamic partition overwrite),
+  replacing the term and keeping all others,
   so reloading a term after a failure is idempotent.
 """
 
@@ -33,13 +33,10 @@ def load_overwrite(rows: DataFrame, path: str) -> None:
 def load_partition(rows: DataFrame, path: str, partition_column: str, value: str) -> None:
     """Replaces one partition of a table and keeps the others.
 
-    The partition value comes from the caller, not from the rows.  Only the
-    partition written is replaced, whatever the session's default overwrite
-    mode.
+    The partition value comes from the caller, not from the rows.  The rows are
+    written straight to the partition's folder, so no rows leave it empty.
     """
-    (rows.withColumn(partition_column, F.lit(value))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+    rows.drop(partition_column).write.mode("overwrite").parquet(f"{path}/{partition_column}={value}")
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

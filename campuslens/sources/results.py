@@ -9,7 +9,8 @@ Session settings read by :meth:`ResultStore.from_session`:
 * ``spark.campuslens.results.url`` -- JDBC URL of the result database
 * ``spark.campuslens.results.user`` / ``.password`` / ``.driver`` -- connection properties
 * ``spark.campuslens.results.batchsize`` -- rows per insert batch (default 1000)
-* ``spark.campuslens.results.varchar`` -- width of text columns in created tables (default 4096)
+* ``spark.campuslens.results.varchar`` -- width of text columns in created tables; by default
+  they have the database's unbounded text type, since joined titles can be very long
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ _PREFIX = "spark.campuslens.results."
 
 
 def _text_columns_as_varchar(df: DataFrame, width: int) -> str:
-    # JDBC writers map strings to CLOB/TEXT by default, which many databases
-    # cannot filter or index; declare them as VARCHAR instead.
+    # Some databases cannot filter or index unbounded text.
     return ", ".join(f"{f.name} VARCHAR({width})" for f in df.schema.fields
                      if f.dataType.simpleString() == "string")
 
@@ -32,7 +32,7 @@ class ResultStore:
     """Publishes DataFrames to a JDBC database or, without a URL, to a folder."""
 
     def __init__(self, url: str | None = None, properties: dict[str, str] | None = None,
-                 folder: str | None = None, batch_size: int = 1000, varchar_width: int = 4096):
+                 folder: str | None = None, batch_size: int = 1000, varchar_width: int | None = None):
         if not url and not folder:
             raise ValueError("a JDBC url or a folder is needed")
         self.url = url
@@ -52,9 +52,9 @@ class ResultStore:
             if value:
                 props[key] = value
         batch = int(conf.get(_PREFIX + "batchsize", "1000"))
-        width = int(conf.get(_PREFIX + "varchar", "4096"))
+        width = conf.get(_PREFIX + "varchar", None)
         return cls(url=url or None, properties=props, folder=folder, batch_size=batch,
-                   varchar_width=width)
+                   varchar_width=int(width) if width else None)
 
     def write(self, df: DataFrame, table: str, mode: str) -> None:
         if mode not in ("append", "overwrite"):
@@ -63,7 +63,7 @@ class ResultStore:
             writer = (df.write.format("jdbc").mode(mode)
                       .option("url", self.url).option("dbtable", table)
                       .option("batchsize", self.batch_size).options(**self.properties))
-            text_columns = _text_columns_as_varchar(df, self.varchar_width)
+            text_columns = self.varchar_width and _text_columns_as_varchar(df, self.varchar_width)
             if text_columns:
                 writer = writer.option("createTableColumnTypes", text_columns)
             writer.save()

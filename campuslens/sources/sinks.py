@@ -34,9 +34,8 @@ def declare_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def insert_into(df: DataFrame, table: str) -> None:
-    """Append to an existing catalog table, matching columns by position."""
-    target = df.sparkSession.table(table).columns
-    df.select(*df.columns[: len(target)]).write.insertInto(table)
+    """Append to an existing catalog table by position; another number of columns is an error."""
+    df.write.insertInto(table)
 
 
 def save_as_table(df: DataFrame, table: str, mode: str = "error",

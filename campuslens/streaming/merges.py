@@ -120,7 +120,9 @@ def current_state(spark: SparkSession, output: str, keys: Sequence[str],
     log_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     try:
         log = spark.read.schema(log_schema).parquet(output)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No batch has produced output yet (nothing has landed).
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(

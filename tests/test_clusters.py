@@ -125,20 +125,20 @@ def test_fixed_start_matches_a_plain_lloyd_loop(spark, tables):
         assert math.isclose(sq, want, rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_six_points_known_answer(spark):
-    # Six made-up points on the diagonal: two tight groups.
-    values = [0.0, 0.1, 0.2, 9.0, 9.1, 9.2]
+def test_two_groups_of_points(spark):
+    # Made-up points on the diagonal: two groups of four, 1 apart.
+    values = [2.0, 3.0, 4.0, 5.0, 40.0, 41.0, 42.0, 43.0]
     df = spark.createDataFrame([(v, v, v) for v in values], "x double, y double, z double")
     model = clustering.fit_kmeans(df, ["x", "y", "z"], k=2, max_iter=20, seed=1)
     centres = sorted(tuple(round(float(v), 9) for v in c) for c in model.clusterCenters())
-    assert centres == [(0.1, 0.1, 0.1), (9.1, 9.1, 9.1)]
+    assert centres == [(3.5, 3.5, 3.5), (41.5, 41.5, 41.5)]
     frame = clustering.centres_frame(spark, model, ["cx", "cy", "cz"]).orderBy("cluster").collect()
-    assert [(r.cluster, round(r.cx, 9)) for r in frame] == [(0, 0.1), (1, 9.1)]
+    assert [(r.cluster, round(r.cx, 9)) for r in frame] == [(0, 3.5), (1, 41.5)]
     labels = {r.x: r.cluster for r in clustering.assign(df, model, ["x", "y", "z"]).collect()}
-    assert labels[0.0] == labels[0.2] == 0 and labels[9.0] == labels[9.2] == 1
+    assert labels[2.0] == labels[5.0] == 0 and labels[40.0] == labels[43.0] == 1
     cost = clustering.cluster_summary(clustering.assign(df, model, ["x", "y", "z"]),
                                       ["x", "y", "z"], ["cx", "cy", "cz"]).agg({"cost": "sum"})
-    assert cost.collect()[0][0] == pytest.approx(0.12)
+    assert cost.collect()[0][0] == pytest.approx(30.0)
 
 
 def test_assign_given_breaks_ties_to_smaller_index(spark):

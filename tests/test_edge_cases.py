@@ -4,6 +4,7 @@ All student numbers, times and amounts below are made up for the tests.
 """
 
 import datetime as dt
+import itertools
 import tempfile
 
 import pytest
@@ -137,14 +138,15 @@ def _store():
                              df.sparkSession.read.parquet(f"{folder}/{name}"))[1]
 
 
-@pytest.mark.parametrize("support,itemsets,rules", [(0.2, 54, 85), (0.5, 18, 23)])
-def test_six_baskets_known_answer(spark, support, itemsets, rules):
-    # Six made-up baskets of letters.
-    baskets = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z",
-               "x z y r q t p"]
-    df = spark.createDataFrame([(b.split(),) for b in baskets], "items array<string>")
-    res = mining.mine(df, "items", support, 0.8, _store())
-    assert res.itemsets.count() == itemsets
-    assert res.rules.count() == rules
-    z = [r for r in res.itemsets.collect() if r["items"] == ["z"]]
-    assert z[0].freq == 5
+def test_itemsets_and_rules_equal_brute_force(spark):
+    # Made-up shopping lists.
+    baskets = [set(b) for b in ("abcd", "abd", "bce", "abce", "d", "ae", "abf")]
+    df = spark.createDataFrame([(sorted(b),) for b in baskets], "items array<string>")
+    res = mining.mine(df, "items", 0.25, 0.6, _store())
+    count = {s: n for k in range(1, 5) for s in itertools.combinations("abcdef", k)
+             if (n := sum(b >= set(s) for b in baskets)) >= 2}
+    assert {tuple(r["items"]): r.freq for r in res.itemsets.collect()} == count
+    rules = {(tuple(x for x in s if x != y), y): n / count[tuple(x for x in s if x != y)]
+             for s, n in count.items() if len(s) > 1 for y in s}
+    assert {(tuple(r.antecedent), r.consequent): r.confidence for r in res.rules.collect()} == {
+        k: pytest.approx(c) for k, c in rules.items() if c >= 0.6}

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from campuslens import config
-from campuslens.functions import (cohort_of, div_round_half_away, pack_items, school_term,
+from campuslens.functions import (cohort_of, div_round_half_away, pack_items, parse_log_time, school_term,
                                   starts_with_cohort, terms_divisor, truncate_time, unpack_items)
 
 
@@ -57,3 +57,10 @@ def test_pack_round_trip(spark):
     back = df.select(unpack_items(pack_items("items")).alias("x")).collect()
     assert [r.x for r in back] == [["a", "b", "c"], []]
     assert df.select(F.size(unpack_items(pack_items("items")))).collect()[1][0] == 0
+
+
+def test_ids_and_times_with_a_line_break_are_malformed(spark):
+    rows = [(f"201500000001{end}", f"2016-03-01 10:00:00{end}") for end in ("", "\n", "\r")]
+    found = spark.createDataFrame(rows, "id string, ts string").select(
+        cohort_of("id").alias("cohort"), parse_log_time("ts").alias("ts")).collect()
+    assert [(r.cohort, r.ts is None) for r in found] == [(2015, False), (None, True), (None, True)]

@@ -32,16 +32,20 @@ def _within(approx: int, exact: int) -> bool:
     return abs(approx - exact) <= 0.05 * exact
 
 
-def test_approx_title_readers(spark, sf001):
-    got = {r.title: r.readers for r in I.approx_title_readers(spark, sf001).collect()}
-    _, exact = duck_rows(sf001, I.EXACT_TITLE_READERS_SQL)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_approx_title_readers(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    got = {r.title: r.readers for r in I.approx_title_readers(spark, folder).collect()}
+    _, exact = duck_rows(folder, I.EXACT_TITLE_READERS_SQL)
     assert set(got) == {t for t, _ in exact}
     assert all(_within(got[t], n) for t, n in exact)
 
 
-def test_approx_daily_gate_visitors(spark, sf001):
-    got = {r.day: (r.visitors, r.swipes) for r in I.approx_daily_gate_visitors(spark, sf001).collect()}
-    _, exact = duck_rows(sf001, I.EXACT_DAILY_GATE_VISITORS_SQL)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_approx_daily_gate_visitors(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    got = {r.day: (r.visitors, r.swipes) for r in I.approx_daily_gate_visitors(spark, folder).collect()}
+    _, exact = duck_rows(folder, I.EXACT_DAILY_GATE_VISITORS_SQL)
     assert set(got) == {d for d, _, _ in exact}
     for day, visitors, swipes in exact:
         assert got[day][1] == swipes

@@ -6,6 +6,7 @@ Lines and values below are made up for the tests.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from campuslens.sources import delimited, files, loaders, schemas
@@ -114,25 +115,11 @@ def test_catalog_partition_overwrite_keeps_other_terms(spark, sf0001):
     assert loaded.exceptAll(expected.select(*loaded.columns)).count() == 0
 
 
-def test_salted_lookup_equals_plain_join(spark):
-    from campuslens.operators.joins import lookup_join
-    # Made-up rows: one hot key holding most of the large side.
-    big = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("none", 2)],
-                                "k string, v int")
-    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, name string")
-    for how in ("inner", "left"):
-        plain = big.join(lookup, "k", how)
-        salted = lookup_join(big, lookup, "k", how, max_broadcast_rows=1, salt_buckets=4)
-        assert sorted(salted.collect()) == sorted(plain.collect())
-        broadcast = lookup_join(big, lookup, "k", how)
-        assert sorted(broadcast.select(*plain.columns).collect()) == sorted(plain.collect())
-
-
 def test_result_store_reads_session_settings(spark):
     spark.conf.set("spark.campuslens.results.batchsize", "250")
     try:
         store = ResultStore.from_session(spark, _folder())
-        assert store.url is None and store.batch_size == 250 and store.varchar_width == 4096
+        assert store.url is None and store.batch_size == 250 and store.varchar_width is None
     finally:
         spark.conf.unset("spark.campuslens.results.batchsize")
 
@@ -155,5 +142,15 @@ def test_catalog_sinks_round_trip(spark):
     save_as_table(df, "spend_stats_sink", mode="error")
     insert_into(df, "spend_stats_sink")
     assert scan_table(spark, "spend_stats_sink").count() == 2
+    with pytest.raises(Exception, match="INSERT_COLUMN_ARITY_MISMATCH"):
+        insert_into(df.withColumn("surplus", F.lit(1)), "spend_stats_sink")
     save_as_table(df, "spend_stats_sink", mode="overwrite")
     assert scan_table(spark, "spend_stats_sink").count() == 1
+
+
+def test_an_empty_term_file_empties_its_partition(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "title string, n int")
+    folder = _folder() + "/loans"
+    for term, landed in (("t1", rows), ("t2", rows), ("t1", rows.limit(0))):
+        loaders.load_partition(landed, folder, "term", term)
+    assert {r.term for r in spark.read.parquet(folder).collect()} == {"t2"}

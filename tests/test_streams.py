@@ -14,6 +14,15 @@ from tests.compare import assert_same
 
 
 
+def test_streams_read_tables_of_many_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    for name in ("card_txns", "gate_swipes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for stream, batch in ((S.stream_meal_merge, P.meal_merge), (S.stream_gate_entries, L.gate_entry_merge)):
+        found = stream(spark, folder).collect()
+        assert found and sorted(map(str, found)) == sorted(map(str, batch(spark, sf0001).collect()))
+
+
 def test_stream_meal_merge(spark, sf001):
     assert_same(S.stream_meal_merge(spark, sf001), sf001, P.MEAL_MERGE_SQL)
 

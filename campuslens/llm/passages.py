@@ -36,7 +36,8 @@ def compact_windows(words: np.ndarray, first: np.ndarray, least: int, seed: int
     the window in which that shingle is the minimum, so all passages inside that window
     that contain it share one signature.  A subtree is wide enough exactly if its shingle
     is the minimum of some ``least`` words; as these words slide along, each such subtree
-    shows as one run of equal minima.  Returns text, signature, first word and end.
+    shows as one run of equal minima.  Where a text repeats itself, subtrees with the same
+    shingle follow each other and count as one.  Returns text, signature, first word and end.
     """
     width = least - SHINGLE + 1
     shingles = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
@@ -51,12 +52,11 @@ def compact_windows(words: np.ndarray, first: np.ndarray, least: int, seed: int
                              if hi - lo >= least])
     place = np.uint64((1 << PLACE_BITS) - 1)
     packed = (shingles & ~place) | np.arange(len(shingles), dtype=np.uint64)
-    low = sliding_minimum(packed, width)[starts]
-    new = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+    low = shingles[(sliding_minimum(packed, width)[starts] & place).astype(np.int64)]
+    new = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])))
     last = np.append(new[1:], len(low)) - 1
     owner = text[new]
-    return (owner, shingles[(low[new] & place).astype(np.int64)],
-            starts[new] - first[owner], starts[last] + least - first[owner])
+    return owner, low[new], starts[new] - first[owner], starts[last] + least - first[owner]
 
 
 def signature_windows(docs: DataFrame, least: int) -> DataFrame:

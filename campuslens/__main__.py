@@ -14,9 +14,10 @@ import inspect
 import sys
 
 from campuslens.plans import (clusters, insights, library, loads, payments, quality, reports,
-                              rules, streams)
+                              rules, streams, students)
 
-JOB_MODULES = (loads, payments, library, clusters, rules, reports, insights, quality, streams)
+JOB_MODULES = (loads, payments, library, clusters, rules, reports, insights, quality, streams,
+               students)
 
 
 def jobs() -> dict:

@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens import config
 from campuslens.functions import in_period, parse_log_time, starts_with_cohort
+from campuslens.functions.times import minute_start
+from campuslens.session import reliable_checkpoint
 
 
 def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -110,6 +112,23 @@ def first_borrows(loans: DataFrame) -> DataFrame:
                          for c in loans.columns], F.col("_best.ts").alias("ts"))
 
 
+def _undergraduates(students: DataFrame) -> DataFrame:
+    return (students.where(F.col("reader_type") == "undergraduate")
+            .select("student_id").distinct()
+            .withColumn("_undergraduate", F.lit(True)))
+
+
+def _scope_reasons(ts: Column, cohorts: Iterable[int], period: tuple[_dt.date, _dt.date]) -> Column:
+    """The first reason why a student or time is out of scope; more reasons may follow."""
+    years = [str(y) for y in cohorts]
+    bad_id = (F.col("student_id").isNull() | (F.length("student_id") != 12)
+              | ~F.substring("student_id", 1, 4).isin(*years))
+    return (F.when(bad_id, F.lit("bad_id"))
+            .when(F.col("_undergraduate").isNull(), F.lit("not_undergraduate"))
+            .when(ts.isNull(), F.lit("bad_time"))
+            .when(~in_period(ts, *period), F.lit("out_of_period")))
+
+
 def validate_payments(card_txns: DataFrame, students: DataFrame,
                       cohorts: Iterable[int] = config.ANALYSED_COHORTS,
                       period: tuple[_dt.date, _dt.date] = config.PAYMENT_PERIOD) -> DataFrame:
@@ -121,23 +140,36 @@ def validate_payments(card_txns: DataFrame, students: DataFrame,
     broadcasts a small roster, and adaptive execution splits the partition of a
     card that holds a large share of the payments.
     """
-    years = [str(y) for y in cohorts]
-    undergrads = (students.where(F.col("reader_type") == "undergraduate")
-                  .select("student_id").distinct()
-                  .withColumn("_undergraduate", F.lit(True)))
-    ts = parse_log_time("op_time")
-    checked = card_txns.join(undergrads, "student_id", "left")
-    reason = (
-        F.when((F.length("student_id") != 12) | ~F.substring("student_id", 1, 4).isin(*years),
-               F.lit("bad_id"))
-        .when(F.col("_undergraduate").isNull(), F.lit("not_undergraduate"))
-        .when(ts.isNull(), F.lit("bad_time"))
-        .when(~in_period(ts, *period), F.lit("out_of_period"))
-        .when(F.col("amount_cents").isNull() | F.col("description").isNull(),
-              F.lit("missing_value"))
-        .when(F.col("amount_cents") <= 0, F.lit("bad_amount"))
-    )
-    return checked.select(*card_txns.columns, reason.alias("reject_reason"))
+    reason = (_scope_reasons(parse_log_time("op_time"), cohorts, period)
+              .when(F.col("amount_cents").isNull() | F.col("description").isNull(),
+                    F.lit("missing_value"))
+              .when(F.col("amount_cents") <= 0, F.lit("bad_amount")))
+    return (card_txns.join(_undergraduates(students), "student_id", "left")
+            .select(*card_txns.columns, reason.alias("reject_reason")))
+
+
+def validate_swipes(gate_swipes: DataFrame, students: DataFrame,
+                    cohorts: Iterable[int] = config.ANALYSED_COHORTS,
+                    period: tuple[_dt.date, _dt.date] = config.LIBRARY_PERIOD) -> DataFrame:
+    """Every gate swipe plus ``reject_reason``: the first rule it breaks, or null.
+
+    Reasons in order: ``bad_id``, ``not_undergraduate``, ``bad_time``,
+    ``out_of_period``, ``repeated_swipe``.  Swipes of one student, holder name and
+    clock minute are one entry, which the earliest swipe stands for (ties go to the
+    smallest log id).  Only swipes that are in scope are compared with each other.
+    """
+    ts = parse_log_time("read_time")
+    checked = reliable_checkpoint(
+        gate_swipes.join(_undergraduates(students), "student_id", "left")
+        .select(*gate_swipes.columns, _scope_reasons(ts, cohorts, period).alias("reject_reason")))
+    others = [c for c in gate_swipes.columns if c not in ("read_time", "log_id")]
+    entry = (Window.partitionBy("student_id", "name", minute_start(ts))
+             .orderBy("read_time", "log_id", *others))
+    in_scope = (checked.where(F.col("reject_reason").isNull())
+                .withColumn("_place", F.row_number().over(entry))
+                .withColumn("reject_reason", F.when(F.col("_place") > 1, F.lit("repeated_swipe")))
+                .drop("_place"))
+    return checked.where(F.col("reject_reason").isNotNull()).unionByName(in_scope)
 
 
 def dedupe_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens import config
@@ -82,6 +82,26 @@ def visit_baskets(loans: DataFrame) -> DataFrame:
             .agg(sorted_set("title").alias("titles"), sorted_set("class_code").alias("class_codes")))
 
 
+def title_recommendations(loans: DataFrame, n: int = 10) -> DataFrame:
+    """Per student, the ``n`` titles they never borrowed that most often go with their own.
+
+    A title's score is the number of visits, by anyone, in which it was borrowed together with
+    a title of the student, summed over the student's titles.  Pairs are formed inside one
+    visit only and counted before they meet the readers.
+    """
+    titles = visit_baskets(loans).select("titles")
+    pairs = (titles.select(F.explode("titles").alias("own"), "titles")
+             .select("own", F.explode("titles").alias("title")).where("own <> title")
+             .groupBy("own", "title").agg(F.count(F.lit(1)).alias("visits")))
+    borrowed = loans.where("title <> ''").select("student_id", "title").distinct()
+    best = Window.partitionBy("student_id").orderBy(F.desc("score"), "title")
+    return (borrowed.withColumnRenamed("title", "own").join(pairs, "own")
+            .groupBy("student_id", "title").agg(F.sum("visits").alias("score"))
+            .join(borrowed, ["student_id", "title"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("student_id", "rank", "title", "score"))
+
+
 def student_baskets(loans: DataFrame) -> DataFrame:
     """Per student: sorted distinct titles and class codes over the whole history."""
     complete = filter_complete_loans(loans.select("student_id", "title", "class_code"))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens import config
 from campuslens.functions import (cents_to_yuan, cohort_of, day_of, day_start, hour_start,
                                   is_meal_category, parse_log_time, per_term_cents,
-                                  per_term_count, spend_category, terms_divisor)
+                                  per_term_count, school_term, spend_category, terms_divisor)
 
 ROUTINE_CATEGORIES = ("breakfast", "lunch", "dinner", "water", "shopping")
 
@@ -145,6 +145,22 @@ def routine_counts(events: DataFrame, missing: str = "drop") -> DataFrame:
     return counts
 
 
+def term_routines(events: DataFrame) -> DataFrame:
+    """Per student with a cohort and school term: counts of the five routine categories.
+
+    Only students who have all five somewhere in their log; a category that is absent in
+    a term counts 0 there.
+    """
+    student = Window.partitionBy("student_id")
+    counts = (events.where(F.col("category").isin(*ROUTINE_CATEGORIES))
+              .withColumn("cohort", cohort_of("student_id")).where(F.col("cohort").isNotNull())
+              .groupBy("student_id", "cohort", school_term("ts").alias("term"))
+              .agg(*[F.count(F.when(F.col("category") == c, F.lit(1))).alias(c)
+                     for c in ROUTINE_CATEGORIES]))
+    rarest = F.least(*[F.sum(c).over(student) for c in ROUTINE_CATEGORIES])
+    return counts.withColumn("_rarest", rarest).where(F.col("_rarest") > 0).drop("_rarest")
+
+
 def routine_features(events: DataFrame,
                      terms_by_cohort: Mapping[int, int] = config.PAYMENT_TERMS_BY_COHORT,
                      missing: str = "drop") -> DataFrame:

@@ -145,6 +145,25 @@ def routine_clusters(spark: SparkSession, data_dir: str, k: int = 4,
     return out
 
 
+def cohort_routine_drift(spark: SparkSession, data_dir: str, k: int = 4,
+                         max_iter: int = 800) -> DataFrame:
+    """Per cohort and school term, the share of students in each daily-routine cluster.
+
+    One clustering covers the terms of all students, so clusters mean the same in every
+    term; each row carries its cluster's centre.
+    """
+    names = [f"{c}_centre" for c in spending.ROUTINE_CATEGORIES]
+    terms = reliable_checkpoint(spending.term_routines(_events(spark, data_dir, None)))
+    assigned, _ = clustering.kmeans_clusters(terms, spending.ROUTINE_CATEGORIES, k, max_iter)
+    assigned = reliable_checkpoint(assigned)
+    centres = clustering.cluster_summary(assigned, spending.ROUTINE_CATEGORIES, names)
+    groups = assigned.groupBy("cohort", "term", "cluster").agg(F.count(F.lit(1)).alias("students"))
+    everyone = F.sum("students").over(Window.partitionBy("cohort", "term"))
+    return (groups.withColumn("share", F.col("students") / everyone)
+            .join(F.broadcast(centres.drop("members", "cost")), "cluster")
+            .select("cohort", "term", "cluster", "students", "share", *names))
+
+
 def _study_model(spark: SparkSession, data_dir: str, ws: Workspace, k: int, max_iter: int):
     feats = reliable_checkpoint(_study_features(spark, data_dir))
     model = clustering.fit_kmeans(feats, STUDY_SCALED, k, max_iter)

@@ -43,6 +43,20 @@ WHERE ts IS NOT NULL AND student_id IS NOT NULL
 GROUP BY student_id, name, date_trunc('minute', ts)
 """
 
+GATE_SWIPE_VALIDATION_SQL = f"""
+WITH checked AS (SELECT *, CASE
+    WHEN student_id IS NULL OR length(student_id) <> 12 OR substr(student_id, 1, 4) NOT IN ('2013', '2014', '2015', '2016', '2017', '2018') THEN 'bad_id'
+    WHEN student_id NOT IN (SELECT student_id FROM students WHERE reader_type = 'undergraduate') THEN 'not_undergraduate'
+    WHEN ts IS NULL THEN 'bad_time'
+    WHEN CAST(ts AS DATE) NOT BETWEEN DATE '2015-09-01' AND DATE '2019-01-20' THEN 'out_of_period' END AS reason
+  FROM ({PARSED_SWIPES_SQL}) g)
+SELECT log_id, read_time, student_id, name, card_type, assoc_info, memo,
+  CASE WHEN reason IS NOT NULL THEN reason
+       WHEN row_number() OVER (PARTITION BY reason, student_id, name, date_trunc('minute', ts)
+                               ORDER BY ts, log_id) > 1 THEN 'repeated_swipe' END AS reject_reason
+FROM checked
+"""
+
 GATE_ENTRY_COUNTS_SQL = f"""
 SELECT student_id, count(*) AS entries FROM ({GATE_ENTRY_MERGE_SQL}) m GROUP BY student_id
 """
@@ -56,6 +70,20 @@ WHERE ts IS NOT NULL AND title <> '' AND class_code <> ''
 GROUP BY student_id, CAST(ts AS DATE)
 """
 
+TITLE_RECOMMENDATIONS_SQL = f"""
+WITH visit AS (SELECT DISTINCT student_id, CAST(ts AS DATE) AS day, title FROM ({PARSED_LOANS_SQL}) l
+               WHERE ts IS NOT NULL AND title <> '' AND class_code <> ''),
+pairs AS (SELECT a.title AS own, b.title, count(*) AS visits
+          FROM visit a JOIN visit b ON a.student_id = b.student_id AND a.day = b.day AND a.title <> b.title
+          GROUP BY 1, 2),
+borrowed AS (SELECT DISTINCT student_id, title FROM loans WHERE title <> ''),
+scored AS (SELECT o.student_id, p.title, CAST(sum(visits) AS BIGINT) AS score
+           FROM borrowed o JOIN pairs p ON p.own = o.title GROUP BY 1, 2),
+ranked AS (SELECT student_id, title, score, row_number() OVER (PARTITION BY student_id ORDER BY score DESC, title) AS rank
+           FROM scored ANTI JOIN borrowed USING (student_id, title))
+SELECT student_id, rank, title, score FROM ranked WHERE rank <= 10
+"""
+
 STUDENT_BASKETS_SQL = """
 SELECT student_id, list_sort(list_distinct(list(title))) AS titles,
        list_sort(list_distinct(list(class_code))) AS class_codes
@@ -332,3 +360,19 @@ def library_visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student: library-entry days, those with a loan the same day, and the share."""
     entries = library.merge_gate_swipes(_swipes(spark, data_dir))
     return library.visit_conversion(entries, _loans(spark, data_dir))
+
+
+def gate_swipe_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gate swipe with the first reason it is rejected, or null when valid.
+
+    Valid entries go to the clean gate table and the others, with their reason, to the
+    quarantine table; the returned frame is both, read back.
+    """
+    ws = Workspace(spark, "gate-validation")
+    return ws.write_checked(cleaning.validate_swipes(read_table(spark, data_dir, "gate_swipes"),
+                                                     read_table(spark, data_dir, "students")), "gate")
+
+
+def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles for each reader that most often accompany their own on one visit."""
+    return library.title_recommendations(read_table(spark, data_dir, "loans"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuslens import config
+from campuslens.functions import parse_log_time
 from campuslens.operators import mining, spending
 from campuslens.plans import clusters
 from campuslens.plans.common import Workspace
@@ -57,11 +58,10 @@ def payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's schema is declared first; the time is parsed at load and no
     row is dropped.  Returns the rows added by this load.
     """
-    ws = Workspace(spark, "payment-load")
-    landed = read_table(spark, data_dir, "card_txns")
-    table = ws.path("card_txns_table")
-    loaders.load_append(spark, spending.with_payment_time(landed), table, schemas.PAYMENT_TABLE)
-    return spark.read.schema(schemas.PAYMENT_TABLE).parquet(table)
+    landed = spending.with_payment_time(read_table(spark, data_dir, "card_txns"))
+    loaders.load_append(spark, landed, Workspace(spark, "payment-load").table("card_txns"),
+                        schemas.PAYMENT_TABLE)
+    return landed.select(*schemas.PAYMENT_TABLE.names)
 
 
 def gate_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def gate_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "gate-load")
     rows = parse_delimited(read_table(spark, data_dir, "gate_lines"), schemas.GATE_SWIPES,
                            column="line")
-    table = ws.path("gate_swipes_table")
+    table = ws.table("gate_swipes")
     loaders.load_overwrite(rows, table)
     return spark.read.schema(schemas.GATE_SWIPES).parquet(table)
 
@@ -84,12 +84,50 @@ def loan_term_load(spark: SparkSession, data_dir: str, term: str = "2016-2017-01
     ws = Workspace(spark, "loan-term-load")
     landed = (read_table(spark, data_dir, "loans").where(F.col("term") == term)
               .select(*[f.name for f in schemas.LOAN_FILE.fields]))
-    table = ws.path("loans_table")
+    table = ws.table("loans")
     loaders.load_partition(landed, table, "term", term)
     return (loaders.read_partitioned(spark, table, schemas.LOANS)
             .where(F.col("term") == term))
 
 
+def load_log_files(spark: SparkSession, payments: list[str], loans: str, gate_log: str) -> DataFrame:
+    """Builds the payment, loan and gate tables from landed text files; reports their contents.
+
+    ``payments`` are tab-separated files or folders that together make up the payment
+    table; ``loans`` is a folder with one subfolder ``term=<T>`` for each school term, whose
+    files become that term's partition; ``gate_log`` replaces the gate table.  Payments
+    and loans have escaped fields.  Whatever the tables held before is replaced, so the
+    job can be repeated after a failure.
+
+    Returns for each table, and for each term of the loan table: rows, distinct students and
+    rows with a valid time.
+    """
+    ws = Workspace(spark, "log-warehouse")
+
+    def lines(paths: str | list[str], columns: str = "value string") -> DataFrame:
+        return spark.read.schema(columns).text(paths, lineSep="\n")
+
+    paid = parse_delimited(lines(payments), schemas.CARD_TXNS, escaped=True)
+    lent = parse_delimited(lines(loans, "value string, term string"), schemas.LOAN_FILE,
+                           escaped=True, keep=["term"])
+    swiped = parse_delimited(lines(gate_log), schemas.GATE_SWIPES)
+    loaders.load_overwrite(spending.with_payment_time(paid).select(*schemas.PAYMENT_TABLE.names),
+                           ws.table("card_txns"))
+    loaders.load_partitions(lent, ws.table("loans"), "term")
+    loaders.load_overwrite(swiped, ws.table("gate_swipes"))
+
+    def contents(name: str, schema: T.StructType, time: str, term) -> DataFrame:
+        return (spark.read.schema(schema).parquet(ws.table(name))
+                .groupBy(F.lit(name).alias("table_name"), term.alias("term"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("student_id").alias("students"),
+                     F.count(parse_log_time(time)).alias("dated_rows")))
+
+    whole = F.lit(None).cast("string")
+    return (contents("card_txns", schemas.PAYMENT_TABLE, "op_time", whole)
+            .unionByName(contents("loans", schemas.LOANS, "loan_time", F.col("term")))
+            .unionByName(contents("gate_swipes", schemas.GATE_SWIPES, "read_time", whole)))
+
+
 def province_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the typed province list to the result database, replacing it."""
     ws = Workspace(spark, "province-publish")
@@ -114,8 +152,9 @@ def payment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file under the data folder, with path, name and length."""
-    return files.file_inventory(spark, data_dir)
+    """Every landed file under the data folder, with path, name, length and rows of the logs."""
+    return files.with_row_counts(files.file_inventory(spark, data_dir),
+                                 [read_table(spark, data_dir, name) for name in schemas.TABLES])
 
 
 def result_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,10 @@ the raw tables; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campuslens import config
 from campuslens.operators import cleaning, spending
 from campuslens.plans.common import Workspace
-from campuslens.sources.sinks import save_table
 from campuslens.sources.tables import read_table
 
 # ------------------------------------------------- results stated in plain SQL
@@ -161,12 +159,6 @@ WHERE student_id IS NOT NULL AND op_time IS NOT NULL AND op_count IS NOT NULL
   AND amount_cents IS NOT NULL AND description IS NOT NULL AND terminal_id IS NOT NULL
 """
 
-PAYMENT_EXTRACT_SQL = f"""
-SELECT student_id, ts, amount_cents, description
-FROM ({PARSED_PAYMENTS_SQL}) p
-WHERE CAST(ts AS DATE) BETWEEN DATE '2013-09-01' AND DATE '2018-01-20'
-"""
-
 STUDENT_PAYMENT_PREVIEW_SQL = """
 SELECT student_id, op_time, op_count, amount_cents, description, terminal_id
 FROM card_txns WHERE student_id = '201603000000'
@@ -188,11 +180,6 @@ SELECT student_id, op_time, op_count, amount_cents, description, terminal_id,
 FROM ({PARSED_PAYMENTS_SQL}) p
 """
 
-PAYMENT_LOAD_SQL = f"""
-SELECT student_id, op_time, ts, op_count, amount_cents, description, terminal_id
-FROM ({PARSED_PAYMENTS_SQL}) p
-"""
-
 # ------------------------------------------------------------------------ jobs
 
 
@@ -295,7 +282,4 @@ def payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "payment-validation")
     checked = cleaning.validate_payments(_payments(spark, data_dir),
                                          read_table(spark, data_dir, "students"))
-    checked = ws.write(checked, "payments_checked")
-    clean = ws.write(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"), "payments_clean")
-    quarantine = ws.write(checked.where(F.col("reject_reason").isNotNull()), "payments_quarantine")
-    return clean.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(quarantine)
+    return ws.write_checked(checked, "payments")

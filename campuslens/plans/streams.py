@@ -1,8 +1,8 @@
 """Streaming jobs: payment and gate merges kept up to date as files land.
 
 Each job processes every file available in the data folder (resuming from
-its checkpoint when run again with the same folders) and returns the current
-result.
+its checkpoint when run again with the same folders, which the session setting
+``spark.campuslens.warehouse`` keeps between runs) and returns the current result.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ PAYMENTS = "card_txns.parque[t]"
 SWIPES = "gate_swipes.parque[t]"
 
 
-def _paths(ws: Workspace) -> merges.StreamPaths:
-    return merges.StreamPaths(checkpoint=ws.path("checkpoint"), output=ws.path("updates"))
+def _paths(spark: SparkSession, label: str) -> merges.StreamPaths:
+    """State and output of a stream; with a warehouse folder, the next run goes on from them."""
+    ws = Workspace(spark, label)
+    return merges.StreamPaths(checkpoint=ws.table(f"{label}/checkpoint"),
+                              output=ws.table(f"{label}/updates"))
 
 
 def meal_merge_stream(spark: SparkSession, source_dir: str, paths: merges.StreamPaths,
@@ -81,28 +84,28 @@ def daily_gate_counts_stream(spark: SparkSession, source_dir: str, paths: merges
 def stream_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming meal merge per student, day and meal category."""
     return meal_merge_stream(spark, f"{data_dir}/{PAYMENTS}",
-                             _paths(Workspace(spark, "stream-meals")))
+                             _paths(spark, "stream-meals"))
 
 
 def stream_non_meal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly merge of non-meal payments."""
     return non_meal_merge_stream(spark, f"{data_dir}/{PAYMENTS}",
-                             _paths(Workspace(spark, "stream-non-meals")))
+                             _paths(spark, "stream-non-meals"))
 
 
 def stream_gate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming gate merge per student, name and minute."""
     return gate_entries_stream(spark, f"{data_dir}/{SWIPES}",
-                             _paths(Workspace(spark, "stream-gate")))
+                             _paths(spark, "stream-gate"))
 
 
 def stream_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming yuan and events per student and category."""
     return spend_totals_stream(spark, f"{data_dir}/{PAYMENTS}",
-                             _paths(Workspace(spark, "stream-spend")))
+                             _paths(spark, "stream-spend"))
 
 
 def stream_daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming library entries and students per day."""
     return daily_gate_counts_stream(spark, f"{data_dir}/{SWIPES}",
-                                    _paths(Workspace(spark, "stream-gate-daily")))
+                                    _paths(spark, "stream-gate-daily"))

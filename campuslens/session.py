@@ -70,6 +70,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def warehouse_folder(spark: SparkSession) -> str | None:
+    """The shared folder for tables that last between runs: ``spark.campuslens.warehouse``."""
+    folder = spark.conf.get("spark.campuslens.warehouse", None)
+    return folder.rstrip("/") if folder else None
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/campuslens/{label}-{uuid.uuid4().hex[:12]}"

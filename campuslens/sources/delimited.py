@@ -9,6 +9,8 @@ scan's code-generated stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,27 +30,58 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in sep)
 
 
+# Characters that cannot stand in a field as they are, and what follows a backslash for them.
+ESCAPES = {"\t": "t", "\n": "n", "\r": "r"}
+
+
+def escape_text(value: Column) -> Column:
+    """Text that fits into one field: backslashes, tabs and line breaks are written as escapes."""
+    value = F.replace(value, F.lit("\\"), F.lit("\\\\"))
+    for char, letter in ESCAPES.items():
+        value = F.replace(value, F.lit(char), F.lit("\\" + letter))
+    return value
+
+
+def unescape_text(value: Column) -> Column:
+    """The text that :func:`escape_text` was given."""
+    def plain(part: Column) -> Column:
+        for char, letter in ESCAPES.items():
+            part = F.replace(part, F.lit("\\" + letter), F.lit(char))
+        return part
+
+    # Escaped backslashes come first, so that the letter after one is left alone.
+    return F.array_join(F.transform(F.split(value, r"\\\\", -1), plain), "\\")
+
+
+def format_delimited(columns: Sequence[str], sep: str = "\t") -> Column:
+    """One line for each row, which ``escaped`` reading turns back into the same values."""
+    return F.concat_ws(sep, *[F.coalesce(escape_text(F.col(c).cast("string")), F.lit(NULL_TOKEN))
+                              for c in columns])
+
+
 def field(fields: Column, index: int, data_type: T.DataType = T.StringType(),
-          null_token: str = NULL_TOKEN) -> Column:
+          null_token: str = NULL_TOKEN, escaped: bool = False) -> Column:
     """Field ``index`` (0-based) of a split line: null when missing or ``null_token``;
     other types are parsed with ``try_cast`` (unparseable values become null)."""
     raw = F.get(fields, index)
-    value = F.when(raw != F.lit(null_token), raw)
+    value = F.when(raw != F.lit(null_token), unescape_text(raw) if escaped else raw)
     if isinstance(data_type, T.StringType):
         return value
     return value.try_cast(data_type)
 
 
 def parse_delimited(lines: DataFrame, schema: T.StructType, column: str = "value",
-                    sep: str = "\t", null_token: str = NULL_TOKEN) -> DataFrame:
+                    sep: str = "\t", null_token: str = NULL_TOKEN, escaped: bool = False,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Typed columns from a column of text lines.
 
     A line with fewer fields than the schema gets nulls for the missing ones;
-    fields beyond the schema are ignored.
+    fields beyond the schema are ignored.  ``escaped`` fields are read as
+    :func:`format_delimited` writes them.  Columns in ``keep`` stay beside the fields.
     """
     fields = split_fields(column, sep)
-    return lines.select(*[field(fields, i, f.dataType, null_token).alias(f.name)
-                          for i, f in enumerate(schema.fields)])
+    return lines.select(*[field(fields, i, f.dataType, null_token, escaped).alias(f.name)
+                          for i, f in enumerate(schema.fields)], *keep)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",

@@ -39,6 +39,12 @@ def load_partition(rows: DataFrame, path: str, partition_column: str, value: str
     rows.drop(partition_column).write.mode("overwrite").parquet(f"{path}/{partition_column}={value}")
 
 
+def load_partitions(rows: DataFrame, path: str, partition_column: str) -> None:
+    """Replaces a whole partitioned table; partitions without rows disappear."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(partition_column).parquet(path))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a partitioned table with a declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)

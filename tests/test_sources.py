@@ -102,6 +102,13 @@ def test_file_inventory_skips_contents(spark):
     assert rows == {"x.txt": 5, "y.txt": 1}
 
 
+def test_inventory_counts_the_rows_of_every_log_file(spark, sf0001):
+    from campuslens.plans.loads import file_inventory
+    rows = {r.name: r.rows for r in file_inventory(spark, sf0001).collect()}
+    for name in schemas.TABLES:
+        assert rows[f"{name}.parquet"] == read_table(spark, sf0001, name).count() > 0
+
+
 def test_catalog_partition_overwrite_keeps_other_terms(spark, sf0001):
     landed = read_table(spark, sf0001, "loans")
     spark.sql("DROP TABLE IF EXISTS loan_terms")

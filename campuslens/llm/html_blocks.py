@@ -33,7 +33,12 @@ class Block:
 
 
 def _names(name: str, attributes: str) -> tuple[str, ...]:
-    """The element's name and the words of its class, id and role."""
+    """The element's name and the words of its class, id and role.
+
+    Those of the whole page tell what it holds somewhere, not what a block is.
+    """
+    if name in ("html", "body"):
+        return (name,)
     values = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
     return (name, *(f".{w}" for w in re.split(r"[^a-z0-9]+", values.lower()) if w))
 

@@ -67,7 +67,21 @@ def test_extracted_text_is_the_article(spark, prose):
                 f"</article><footer>{prose(8, k + 2)}</footer></body></html>")
     rows = [(k, "u", page(k), "x") for k in range(200)] + [(900, None, None, None), (901, "u", "", "x")]
     pages = spark.createDataFrame(rows, PAGES)
-    texts = {r.page_id: r.text for r in extraction.extract_text(pages, extraction.train_labeller(pages, 150)).collect()}
+    model = extraction.train_labeller(pages)
+    texts = {r.page_id: r.text for r in extraction.extract_text(pages, model).collect()}
     expected = {k: "\n".join([prose(5, k), *(prose(30, 10 * k + j) for j in range(k % 6 + 1))]) for k in range(200)}
     assert sum(texts[k] == v for k, v in expected.items()) >= 196
     assert texts[900] == texts[901] == "" and len(texts) == 202
+
+    one, two = "The river rose in spring.", "Carts came with early beans."  # made-up pages of other sites
+    others = {
+        "list": (f"<html><body><header>Site</header><article><h1>Flood</h1><p>{one}</p><ul><li>First<li>Second</ul>"
+                 f"<blockquote>{two}</blockquote></article><section class=comments><p>Nice</p></section></body></html>"),
+        "div": (f"<html><body class=has-sidebar><div id=header>Site</div><div id=content><h1>Flood</h1><p>{one}</p>"
+                f"<p>{two}</p></div><div id=sidebar><p>Popular</p></div><div class=reader-comments>{one}</div></body></html>"),
+        "bare": f"<div class=navbar>Home</div><main><h1>Flood</h1><p>{one}</p><p>{two}</p></main><footer>c</footer>",
+    }
+    found = extraction.extract_text(spark.createDataFrame(
+        [(k, url, html, "x") for k, (url, html) in enumerate(others.items())], PAGES), model)
+    assert {r.url: r.text for r in found.collect()} == {
+        "list": f"Flood\n{one}\nFirst\nSecond\n{two}", "div": f"Flood\n{one}\n{two}", "bare": f"Flood\n{one}\n{two}"}

@@ -6,11 +6,13 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
-# A comment, an element whose content is not text, or a tag.  A '>' inside a quoted
-# attribute does not end a tag unless the quote never closes.
+# A comment, an svg that closes itself, an element whose content is not text, or a tag.  A
+# '>' inside a quoted attribute does not end a tag unless the quote never closes.  Names that
+# only begin like one of these elements, such as svg-icon, are ordinary tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|svg|textarea|select)(?![^\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)"
     r"(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)"
     r"|<[!?/][^>]*+>", re.S | re.I)

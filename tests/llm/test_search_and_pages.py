@@ -59,6 +59,13 @@ def test_blocks_of_untidy_html():
     assert blocks[5].path == ("div", ".top", ".ad") and html_blocks("") == []
 
 
+def test_only_whole_elements_without_text_are_skipped():
+    page = ("<p>one</p><svg width='1' title='a>b'/><p>two</p><svg/><p>three</p><svg-icon name=x></svg-icon><p>four</p>"
+            "<template-x><p>five</p></template-x><svg a='/>'><text>no</text></svg><p>six</p><select\n><option>no</select>"
+            "<script src=x/>no</script><p>seven<SVG /></p><style>no")
+    assert [b.text for b in html_blocks(page)] == ["one", "two", "three", "four", "five", "six", "seven"]
+
+
 def test_extracted_text_is_the_article(spark, prose):
     def page(k: int) -> str:
         body = "".join(f"<p>{prose(30, 10 * k + j)}</p>" for j in range(k % 6 + 1))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.llm.ranks import number_in_groups
+from campuslens.llm.row_ids import with_own_ids
 from campuslens.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,10 +108,13 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as ``mix_plan`` takes it.
 
-    ``doc_id`` must be unique here, since it ties the plan to the texts.
+    Rows with a null or repeated ``doc_id`` are taken independently.
     """
-    plan = mix_plan(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_doc"), F.col("copies").alias("_copies"))
-    return (docs.join(plan, docs["doc_id"].eqNullSafe(plan["_doc"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_doc", "_copies", "_copy"))
+    def mix(rows: DataFrame) -> DataFrame:
+        plan = mix_plan(rows, **options).where("copies > 0").select(
+            F.col("doc_id").alias("_doc"), F.col("copies").alias("_copies"))
+        return (rows.join(plan, rows["doc_id"] == plan["_doc"])
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+                .drop("_doc", "_copies", "_copy"))
+
+    return with_own_ids(docs, mix)

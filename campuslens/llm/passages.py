@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.llm.row_ids import with_own_ids
 from campuslens.llm.words import BASE, mix, text_shingles, text_words
 from campuslens.session import reliable_checkpoint
 
@@ -159,6 +160,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
         compare, "doc_id long, start int, end int, first_doc_id long, first_start int")
 
 
+def drop_repeated_passages(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` without passages that an earlier row holds as well, whatever its ``doc_id``."""
+    return with_own_ids(docs, lambda rows: remove_passages(rows, repeated_passages(rows, **options)))
+
+
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without these passages; every row stays, if need be with an empty text."""
     spans = passages.groupBy(F.col("doc_id").alias("_doc")).agg(

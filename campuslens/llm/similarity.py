@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.llm.components import connected_components
+from campuslens.llm.row_ids import with_own_ids
 from campuslens.llm.words import mix, text_shingles
 from campuslens.session import reliable_checkpoint
 
@@ -218,6 +219,12 @@ def similar_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keeps, of documents that links connect, the one with the smallest ``doc_id``."""
-    kept = similar_documents(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keeps, of rows that links connect, the one with the smallest ``doc_id``.
+
+    Every row counts for itself, also where ids are null or repeat.
+    """
+    def keep(rows: DataFrame) -> DataFrame:
+        kept = similar_documents(rows, **options).where("doc_id = component_id").select("doc_id")
+        return rows.join(kept, "doc_id", "left_semi")
+
+    return with_own_ids(docs, keep)

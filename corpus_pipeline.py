@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of 50 words or more that an earlier document holds as well."""
     ship_package(spark)
-    return (passages.remove_passages(docs, passages.repeated_passages(docs))
+    return (passages.drop_repeated_passages(docs)
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

@@ -80,6 +80,19 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert similarity.similar_documents(no_docs).collect() == []
 
 
+def test_rows_without_an_id_of_their_own_count_each(spark, odd_docs, prose):
+    one, two, three = prose(120, 1), prose(120, 2), prose(60, 3)
+    rows = [(None, one), (None, two), (None, two), (7, one), (7, one), (8, three), (8, prose(90, 4)),
+            (None, f"{three} {prose(70, 5)}")]
+    docs = spark.createDataFrame([(d, t, "s", 1, "x") for d, t in rows], odd_docs.schema)
+    kept = similarity.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id or 99, r.text) for r in kept.collect()))
+    assert found == sorted([(7, one), (99, two), (8, three), (8, rows[6][1]), (99, rows[7][1])])
+    left = {r.text for r in passages.drop_repeated_passages(kept).collect()}
+    assert left == {one, two, three, rows[6][1], prose(70, 5)}
+
+
 def test_shared_passages_are_found_and_cut(spark, odd_docs, no_docs, prose):
     passage = prose(60, 5000)
     rows = [(100 + k, f"{prose(80, 600 + k)}\n{passage}\n{prose(70, 700 + k)}", "s", 1, "x") for k in range(6)]

@@ -77,3 +77,9 @@ def test_mixed_rows_repeat_as_planned(odd_docs):
     for r in mixed.collect():
         found[r.doc_id] += 1
     assert mixed.columns == docs.columns and found == copies
+
+
+def test_rows_that_share_an_id_are_mixed_each(spark, odd_docs):
+    rows = [(k % 2 or None, "one two three", "s", k, "x") for k in range(40)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, odd_docs.schema))
+    assert sorted(r.slot for r in mixed.collect()) == list(range(40))  # a single source is taken once

@@ -1,4 +1,4 @@
-"""Passages that several documents share, found from compact windows of min-hashes."""
+"""Passages that several documents share, found from runs of words that stand for each text."""
 
 from __future__ import annotations
 
@@ -14,9 +14,11 @@ from campuslens.llm.words import BASE, mix, text_shingles, text_words
 from campuslens.session import reliable_checkpoint
 
 SHINGLE = 5
-FUNCTIONS = 3
-# Functions whose windows must point to the same earlier document.
-AGREEING = 2
+# Runs of this many words are compared between documents; one of every ``NEIGHBOURS`` is
+# chosen.  Two texts that share RUN + NEIGHBOURS - 1 = 16 words in a row thus share a chosen
+# run, and passages of 50 words or more with a similarity of 0.8 always have 16 such words.
+RUN = 8
+NEIGHBOURS = 9
 # Bits of a packed number that hold a place in a chunk of texts.
 PLACE_BITS = 26
 
@@ -29,55 +31,50 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - size)], x[width - size:])
 
 
-def compact_windows(words: np.ndarray, first: np.ndarray, least: int, seed: int
-                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The compact windows of every text that hold at least ``least`` words.
+def chosen_runs(words: np.ndarray, first: np.ndarray, least: int
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of words that stand for every text of at least ``least`` words.
 
-    In the Cartesian tree over a text's shingle hashes, the subtree below a shingle covers
-    the window in which that shingle is the minimum, so all passages inside that window
-    that contain it share one signature.  A subtree is wide enough exactly if its shingle
-    is the minimum of some ``least`` words; as these words slide along, each such subtree
-    shows as one run of equal minima.  Where a text repeats itself, subtrees with the same
-    shingle follow each other and count as one.  Returns text, signature, first word and end.
+    Of every ``NEIGHBOURS`` runs in a row, the one with the smallest hash is chosen, which
+    depends on these words alone.  Returns text, signature, first word and end; a run that
+    a text repeats counts once, from its first to its last place.
     """
-    width = least - SHINGLE + 1
-    shingles = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
-    for k in range(SHINGLE):
-        shingles = shingles * np.uint64(BASE) + words[k:len(shingles) + k]
-    shingles = mix(shingles ^ mix(np.array([seed + 1], np.uint64)))
-    count = np.diff(first)
-    text = np.repeat(np.arange(len(count)), np.maximum(count - least + 1, 0))
-    if not len(text):
+    runs = np.zeros(max(len(words) - RUN + 1, 0), np.uint64)
+    for k in range(RUN):
+        runs = runs * np.uint64(BASE) + words[k:len(runs) + k]
+    runs = mix(runs)
+    span = RUN + NEIGHBOURS - 1
+    starts = [np.arange(lo, hi - span + 1) for lo, hi in zip(first, first[1:])
+              if hi - lo >= max(least, span)]
+    if not starts:
         return (np.empty(0, np.int64),) * 4
-    starts = np.concatenate([np.arange(lo, hi - least + 1) for lo, hi in zip(first, first[1:])
-                             if hi - lo >= least])
     place = np.uint64((1 << PLACE_BITS) - 1)
-    packed = (shingles & ~place) | np.arange(len(shingles), dtype=np.uint64)
-    low = shingles[(sliding_minimum(packed, width)[starts] & place).astype(np.int64)]
+    packed = (runs & ~place) | np.arange(len(runs), dtype=np.uint64)
+    chosen = np.unique(sliding_minimum(packed, NEIGHBOURS)[np.concatenate(starts)] & place).astype(np.int64)
+    text = np.searchsorted(first, chosen, side="right") - 1
+    order = np.lexsort((chosen, runs[chosen], text))
+    text, chosen = text[order], chosen[order]
+    low = runs[chosen]
     new = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])))
     last = np.append(new[1:], len(low)) - 1
     owner = text[new]
-    return owner, low[new], starts[new] - first[owner], starts[last] + least - first[owner]
+    return owner, low[new], chosen[new] - first[owner], chosen[last] + RUN - first[owner]
 
 
-def signature_windows(docs: DataFrame, least: int) -> DataFrame:
-    """doc_id, signature, and words ``start`` to ``end`` of every compact window.
-
-    The last two bits of a signature tell the hash function.
-    """
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def signature_runs(docs: DataFrame, least: int) -> DataFrame:
+    """doc_id, signature, and words ``start`` to ``end`` of every chosen run."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for lo, _, first, _, words in text_words(batch.column("text")):
-                for f in range(FUNCTIONS):
-                    text, signature, start, end = compact_windows(words, first, least, f)
-                    signature = (signature.astype(np.uint64) & ~np.uint64(3)) | np.uint64(f)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[lo + text], pa.int64()), pa.array(signature.view(np.int64)),
-                         pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                        names=["doc_id", "signature", "start", "end"])
+                text, signature, start, end = chosen_runs(words, first, least)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[lo + text], pa.int64()),
+                     pa.array(signature.astype(np.uint64).view(np.int64)),
+                     pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                    names=["doc_id", "signature", "start", "end"])
 
-    return docs.mapInArrow(windows, "doc_id long, signature long, start int, end int")
+    return docs.mapInArrow(choose, "doc_id long, signature long, start int, end int")
 
 
 def similar_runs(found: np.ndarray, least: int, share: float) -> list[tuple[int, int]]:
@@ -96,11 +93,12 @@ def similar_runs(found: np.ndarray, least: int, share: float) -> list[tuple[int,
 def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least`` words that an earlier document holds as well.
 
-    Windows with equal signatures point to the smallest doc_id among them.  Where windows
-    of enough hash functions point to the same document, their words are compared: a
-    passage is a stretch of 5-word shingles of which the share ``similarity`` occurs in
-    the other document.  Every task handles windows or pairs of documents, never all
-    that share a passage.
+    Equal runs of words point to the smallest doc_id among them.  The words around all runs
+    that point to the same document are compared with it: a passage is a stretch of 5-word
+    shingles of which the share ``similarity`` occurs in the other document.  A document
+    that holds only a part of a passage takes the runs of that part, and the others still
+    point to the document that holds more.  Every task handles runs or pairs of documents,
+    never all that share a passage.
 
     Returns doc_id, start and end (words of its passage), first_doc_id (the other document)
     and first_start (where the passage begins there).  Null, empty and shorter texts have
@@ -110,20 +108,18 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     texts = (docs.where("doc_id is not null and text is not null")
              .select(F.col("doc_id").cast("long").alias("doc_id"),
                      F.col("text").cast("string").alias("text")))
-    windows = signature_windows(texts, least)
-    hubs = (windows.groupBy("signature")
+    runs = signature_runs(texts, least)
+    hubs = (runs.groupBy("signature")
             .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
             .where("first_doc_id <> last").drop("last"))
-    function = F.call_function("shiftleft", F.lit(1), F.col("signature").bitwiseAND(3).cast("int"))
     pairs = reliable_checkpoint(
-        windows.join(hubs, "signature").where("doc_id <> first_doc_id")
+        runs.join(hubs, "signature").where("doc_id <> first_doc_id")
         .groupBy("doc_id", "first_doc_id")
-        .agg(F.bit_or(function).alias("functions"), F.min("start").alias("start"),
-             F.max("end").alias("end"))
-        .where(F.bit_count("functions") >= AGREEING).drop("functions"))
+        .agg(F.greatest(F.min("start") - least, F.lit(0)).alias("start"),
+             (F.max("end") + least).alias("end")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keeps only the words that windows have pointed out."""
+        """Keeps only the words around the runs."""
         for batch in batches:
             parts = []
             for text, start, end in zip(batch.column("text"), *(batch.column(c).to_pylist()
@@ -135,12 +131,16 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, other, start, part, whole in zip(
+            rows, others = [], batch.column("first_doc_id").to_numpy()
+            # Rows with the same other document follow each other; its text is read once.
+            new = np.append(True, others[1:] != others[:-1])[:len(others)]
+            wholes = text_shingles(batch.column("text").filter(pa.array(new)), SHINGLE)
+            for doc_id, other, start, part, fresh in zip(
                     *(batch.column(c).to_pylist() for c in ("doc_id", "first_doc_id", "start")),
-                    text_shingles(batch.column("part"), SHINGLE),
-                    text_shingles(batch.column("text"), SHINGLE)):
-                order = np.argsort(whole, kind="stable")
+                    text_shingles(batch.column("part"), SHINGLE), new):
+                if fresh:
+                    whole = next(wholes)
+                    order = np.argsort(whole, kind="stable")
                 at = np.minimum(np.searchsorted(whole, part, sorter=order), len(whole) - 1)
                 found = whole[order[at]] == part
                 for lo, hi in similar_runs(found, least - SHINGLE + 1, similarity):

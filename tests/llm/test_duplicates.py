@@ -106,3 +106,15 @@ def test_shared_passages_are_found_and_cut(spark, odd_docs, no_docs, prose):
     assert len(left) == docs.count() and left[65] == "" and passage in left[100]
     assert left[103] == f"{prose(80, 603)}\n{prose(70, 703)}" and left[60] is None
     assert passages.repeated_passages(no_docs).collect() == []
+
+
+def test_passages_are_found_behind_documents_that_hold_a_part(spark, odd_docs, prose):
+    rows = []
+    for k in range(60):
+        passage = prose(60, 9000 + k)
+        part = " ".join(passage.split()[:45] if k % 2 else passage.split()[15:])
+        rows += [(k + 100 * n, f"{prose(40, 10_000 * n + k)} {x} {prose(40, 10_000 * n + 500 + k)}")
+                 for n, x in enumerate((part, passage, passage), 1)]
+    docs = spark.createDataFrame([(d, t, "s", 1, "x") for d, t in rows], odd_docs.schema)
+    found = {(r.doc_id, r.first_doc_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(300 + k, 200 + k, 40, 100) for k in range(60)}

@@ -118,3 +118,15 @@ def test_passages_are_found_behind_documents_that_hold_a_part(spark, odd_docs, p
     docs = spark.createDataFrame([(d, t, "s", 1, "x") for d, t in rows], odd_docs.schema)
     found = {(r.doc_id, r.first_doc_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
     assert found == {(300 + k, 200 + k, 40, 100) for k in range(60)}
+
+
+def test_edited_passages_are_found(spark, odd_docs, prose):
+    rows = []
+    for k in range(400):
+        passage = prose(50, 30_000 + k)
+        places = [5 + k % 40] if k % 2 else [5 + k % 37, 8 + k % 37]  # one word, or two close ones
+        rows += [(k, f"{prose(30, 40_000 + k)} {passage} {prose(30, 50_000 + k)}"),
+                 (1000 + k, f"{prose(30, 60_000 + k)} {edited(passage, places)} {prose(30, 70_000 + k)}")]
+    docs = spark.createDataFrame([(d, t, "s", 1, "x") for d, t in rows], odd_docs.schema)
+    found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(1000 + k, k) for k in range(400)}

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import (classifier, extraction, mixing, packing, passages, rules, sharding,
-                            similarity, vectors, warc)
+from campuslens.llm import (classifier, extraction, languages, mixing, negatives, packing, passages,
+                            phrases, rules, sharding, similarity, vectors, warc)
 from campuslens.llm.shipping import ship_package
 from campuslens.session import run_folder
 
@@ -88,6 +88,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = languages.train_identifier(docs.where(~held_out))
+    return languages.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For anchors and their 5 nearest rows of the same label, the 3 hardest other rows.
+
+    Rows whose id is divisible by 7 first move to the next of 10 labels.
+    """
+    table = _table(spark, data_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return negatives.mine_negatives(table, F.col("vec_id") % 50 == 0)
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

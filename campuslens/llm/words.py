@@ -15,10 +15,9 @@ CHUNK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 # Codes of bytes: 0 for white space, else the byte plus 1, with A-Z read as a-z.
-_LOWER = np.arange(1, 257, dtype=np.uint64)
-_LOWER[65:91] += 32
-_LOWER[_SPACE] = 0
-_EXACT = np.where(_SPACE, 0, np.arange(1, 257)).astype(np.uint64)
+LOWER = np.arange(1, 257, dtype=np.uint64)
+LOWER[65:91] += 32
+LOWER[_SPACE] = 0
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -27,8 +26,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-_UP = _powers(BASE, CHUNK)
-_DOWN = _powers(pow(BASE, -1, 1 << 64), CHUNK)
+INVERSE = pow(BASE, -1, 1 << 64)
+_UP, _DOWN = _powers(BASE, CHUNK), _powers(INVERSE, CHUNK)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,26 +47,34 @@ def _hash_chunk(codes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last)
+    up, down = _UP, _DOWN
+    if len(codes) > CHUNK:
+        up, down = _powers(BASE, len(codes)), _powers(INVERSE, len(codes))
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _UP[:len(codes)], out=sums[1:])
-    return start, end + 1, mix((sums[end + 1] - sums[start]) * _DOWN[start])
+    np.cumsum(codes * up[:len(codes)], out=sums[1:])
+    return start, end + 1, mix((sums[end + 1] - sums[start]) * down[start])
 
 
-def hash_words(data: np.ndarray, cuts: np.ndarray, lower: bool = True
+def hash_words(data: np.ndarray, cuts: np.ndarray, table: np.ndarray = LOWER
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and 64-bit hash of every word in ``data`` (bytes).
 
-    ``cuts`` are the places where a text begins.  Data is read in chunks that end at white
-    space or at a cut; a single word longer than a chunk is hashed in parts.
+    ``cuts`` are the places where a text begins, and ``table`` gives the code of every byte,
+    0 between words.  Data is read in chunks that end between words or at a cut; a chunk
+    grows until it holds its first word whole.
     """
-    table, found, at = _LOWER if lower else _EXACT, [], 0
+    found, at = [], 0
     while at < len(data):
-        codes = table[data[at:at + CHUNK]]
-        if at + len(codes) < len(data):
+        size, stop = CHUNK, 0
+        while not stop:
+            codes = table[data[at:at + size]]
+            if at + len(codes) == len(data):
+                break
             ends = np.flatnonzero(codes == 0)
             inner = cuts[(cuts > at) & (cuts <= at + len(codes))]
             stop = max(ends[-1] + 1 if len(ends) else 0, inner[-1] - at if len(inner) else 0)
-            codes = codes[:stop or len(codes)]
+            size *= 2
+        codes = codes[:stop or len(codes)]
         start, end, h = _hash_chunk(codes, cuts - at)
         found.append((start + at, end + at, h))
         at += len(codes)
@@ -76,12 +83,11 @@ def hash_words(data: np.ndarray, cuts: np.ndarray, lower: bool = True
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def text_words(texts: pa.Array, lower: bool = True
-               ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For groups of texts of a column: index of the first text, offset of every text in
-    bytes, index of every text's first word (one more at the end), word starts and hashes.
+def text_groups(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A column of texts in groups of about ``size`` bytes, or one longer text.
 
-    Null texts have no words.  Groups hold about a megabyte, or one longer text.
+    Gives the index of the first text, the offset of every text in the group (one more at
+    the end) and the group's bytes.  Null texts are empty.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -90,13 +96,22 @@ def text_words(texts: pa.Array, lower: bool = True
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     lo = 0
     while lo < len(texts):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + CHUNK, side="right")) - 1)
-        own = offsets[lo:hi + 1] - offsets[lo]
-        start, _, h = hash_words(data[offsets[lo]:offsets[hi]], own[:-1], lower)
-        yield lo, own, np.searchsorted(start, own), start, h
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, side="right")) - 1)
+        yield lo, offsets[lo:hi + 1] - offsets[lo], data[offsets[lo]:offsets[hi]]
         lo = hi
 
 
+def text_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of texts of a column: index of the first text, offset of every text in
+    bytes, index of every text's first word (one more at the end), word starts and hashes.
+
+    Null texts have no words.
+    """
+    for lo, offsets, data in text_groups(texts):
+        start, _, h = hash_words(data, offsets[:-1])
+        yield lo, offsets, np.searchsorted(start, offsets), start, h
+
+
 def text_shingles(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """For every text, the hashes of its runs of ``n`` words in order.
 

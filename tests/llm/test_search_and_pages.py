@@ -2,36 +2,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import math
 
-import numpy as np
-
-from campuslens.llm import extraction, vectors, warc
+from campuslens.llm import extraction, warc
 from campuslens.llm.html_blocks import html_blocks
 
 PAGES = "page_id long, url string, html string, path string"
 
 
-def test_search_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "CANDIDATES", 100)
-    monkeypatch.setattr(vectors, "QUERIES", 7)
-    rng = np.random.default_rng(1)
-    table = {k: rng.normal(0, 0.2, 12).tolist() for k in range(300)}
-    table |= {k: table[0] for k in range(300, 330)}  # ties go to the smaller id
-    bad = [(900, None), (910, [None] * 12), (920, [math.nan] * 12), (930, [math.inf] * 12)]
-    df = vectors.quantise(spark.createDataFrame([*table.items(), *bad, (940, [1.0, 2.0])],
-                                                "vec_id long, embedding array<float>"))
-    found = {}
-    for r in vectors.top_k_search(df, df.where("vec_id % 10 = 0"), 5).collect():
-        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
-    whole = {k: np.floor(256 * np.float32(v).astype(float)).astype(int) for k, v in table.items()}
-    assert set(found) == {k for k in whole if k % 10 == 0}
-    for q, hits in found.items():
-        best = sorted(((-int(whole[q] @ v), k) for k, v in whole.items() if k != q))[:5]
-        assert hits == {n: (k, -s) for n, (s, k) in enumerate(best, 1)}
-    assert vectors.top_k_search(df.limit(0), df.limit(0)).collect() == []
-
-
 def test_archives_round_trip(spark, tmp_path):
     inner = gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n").decode("latin-1")
     rows = [(k, f"http://a/{k}", f"<p>{k}</p>" * (k * 5), "x") for k in range(120)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.llm.ranks import number_in_groups
@@ -16,6 +16,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Documents of one source are sampled in order of size, in classes this much apart.
 CLASSES_PER_DOUBLING = 8
+# Offsets tried for each source; the one whose words come nearest to the target is used.
+OFFSETS = 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -58,10 +60,12 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     """How often the mix takes each document.
 
     Each source expects ``target / source_size`` copies of every document.  Documents of
-    a source stand in a row, the running sum of expected copies starts at one random
-    offset for each source, and a document is taken once for every whole number that the
-    sum crosses at it.  The row is ordered by classes of size, so every size is taken at
-    the same rate and the words taken come near the target.
+    a source stand in a row, the running sum of expected copies starts at one offset for
+    each source, and a document is taken once for every whole number that the sum crosses
+    at it.  The row is ordered by classes of size, so every size is taken at the same rate.
+    Of ``OFFSETS`` evenly spaced offsets after a random one, each source uses that whose
+    words come nearest to its target, the first of equal ones; this matters for sources
+    with few documents.
 
     Returns doc_id, source, size (words), source_size, target and copies.  Null or empty
     texts have size 0; a null source is a source; repeated rows are taken independently;
@@ -91,18 +95,30 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     targets = (targets.withColumn("_null", F.col("source").isNull())
                .withColumn("_name", F.coalesce("source", F.lit("")))
                .drop("source", "source_size"))
-    offset = F.pmod(F.xxhash64(F.lit(seed), *source), F.lit(1024)) / F.lit(1024.0)
+    random = F.pmod(F.xxhash64(F.lit(seed), *source), F.lit(1024)) / F.lit(1024.0)
     classes = (classes.join(targets, source)
                .withColumn("_rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-               .withColumn("_offset", offset).drop("_n", "_size"))
+               .withColumn("_random", random).drop("_n", "_size"))
     ranked = number_in_groups(sized, [*source, "_class"], [F.col("doc_id"), F.col("size")],
                               F.col("doc_id"), "_rank")
-    place = F.col("_start") + F.col("_rank")
-    crossed = (F.floor(F.col("_offset") + F.col("_rate") * (place + 1))
-               - F.floor(F.col("_offset") + F.col("_rate") * place))
-    return (ranked.join(classes, [*source, "_class"])
-            .select("doc_id", "source", "size", "source_size", "target",
-                    F.least(crossed, F.lit(most_copies)).cast("int").alias("copies")))
+    placed = reliable_checkpoint(
+        ranked.join(classes, [*source, "_class"]).withColumn("_place", F.col("_start") + F.col("_rank"))
+        .drop("_start", "_rank", "_class"))
+
+    def copies(offset: Column) -> Column:
+        crossed = (F.floor(offset + F.col("_rate") * (F.col("_place") + 1))
+                   - F.floor(offset + F.col("_rate") * F.col("_place")))
+        return F.least(crossed, F.lit(most_copies)).cast("int")
+
+    offsets = [F.pmod(F.col("_random") + k / OFFSETS, F.lit(1.0)) for k in range(OFFSETS)]
+    taken = placed.groupBy(*source, "target", "_random").agg(
+        *(F.sum(F.col("size") * copies(offset)).alias(f"_{k}") for k, offset in enumerate(offsets)))
+    nearest = F.array_min(F.array(*(
+        F.struct(F.abs(F.col(f"_{k}") - F.col("target")), F.lit(k), offset.alias("_offset"))
+        for k, offset in enumerate(offsets))))
+    chosen = taken.select(*source, nearest["_offset"].alias("_offset"))
+    return placed.join(chosen, source).select(
+        "doc_id", "source", "size", "source_size", "target", copies(F.col("_offset")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

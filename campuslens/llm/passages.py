@@ -19,8 +19,13 @@ SHINGLE = 5
 # run, and passages of 50 words or more with a similarity of 0.8 always have 16 such words.
 RUN = 8
 NEIGHBOURS = 9
-# Bits of a packed number that hold a place in a chunk of texts.
+# Least bits of a packed number that hold a place in a chunk of texts.
 PLACE_BITS = 26
+# Words from a run's first on that tell its uses in different surroundings apart.  A repeated
+# passage of 50 words holds 42 words from a chosen run on.
+CONTEXTS = (24, 42)
+# Documents that one task compares with the same other document.
+SHARE = 500
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -31,13 +36,27 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - size)], x[width - size:])
 
 
+def contexts(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each of ``CONTEXTS`` 16 bits of the hash of so many words from ``start`` on.
+
+    Words from ``end`` on, where the text is over, count as none.
+    """
+    total, found = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
+    for k in range(max(CONTEXTS)):
+        at = np.minimum(start + k, len(words) - 1)
+        total = total * np.uint64(BASE) + np.where(start + k < end, words[at], 0).astype(np.uint64)
+        if k + 1 in CONTEXTS:
+            found = found << np.uint64(16) | mix(total) >> np.uint64(48)
+    return found.astype(np.uint32).view(np.int32)
+
+
 def chosen_runs(words: np.ndarray, first: np.ndarray, least: int
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The runs of words that stand for every text of at least ``least`` words.
 
     Of every ``NEIGHBOURS`` runs in a row, the one with the smallest hash is chosen, which
-    depends on these words alone.  Returns text, signature, first word and end; a run that
-    a text repeats counts once, from its first to its last place.
+    depends on these words alone.  Returns text, signature, contexts, first word and end; a
+    run that a text repeats counts once, from its first to its last place.
     """
     runs = np.zeros(max(len(words) - RUN + 1, 0), np.uint64)
     for k in range(RUN):
@@ -47,8 +66,8 @@ def chosen_runs(words: np.ndarray, first: np.ndarray, least: int
     starts = [np.arange(lo, hi - span + 1) for lo, hi in zip(first, first[1:])
               if hi - lo >= max(least, span)]
     if not starts:
-        return (np.empty(0, np.int64),) * 4
-    place = np.uint64((1 << PLACE_BITS) - 1)
+        return (np.empty(0, np.int64),) * 5
+    place = np.uint64((1 << max(PLACE_BITS, len(runs).bit_length())) - 1)
     packed = (runs & ~place) | np.arange(len(runs), dtype=np.uint64)
     chosen = np.unique(sliding_minimum(packed, NEIGHBOURS)[np.concatenate(starts)] & place).astype(np.int64)
     text = np.searchsorted(first, chosen, side="right") - 1
@@ -58,23 +77,30 @@ def chosen_runs(words: np.ndarray, first: np.ndarray, least: int
     new = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])))
     last = np.append(new[1:], len(low)) - 1
     owner = text[new]
-    return owner, low[new], chosen[new] - first[owner], chosen[last] + RUN - first[owner]
+    return (owner, low[new], contexts(words, chosen[new], first[owner + 1]), chosen[new] - first[owner],
+            chosen[last] + RUN - first[owner])
 
 
 def signature_runs(docs: DataFrame, least: int) -> DataFrame:
-    """doc_id, signature, and words ``start`` to ``end`` of every chosen run."""
+    """doc_id, signature, contexts, and words ``start`` to ``end`` of every chosen run."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for lo, _, first, _, words in text_words(batch.column("text")):
-                text, signature, start, end = chosen_runs(words, first, least)
+                text, signature, context, start, end = chosen_runs(words, first, least)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[lo + text], pa.int64()),
-                     pa.array(signature.astype(np.uint64).view(np.int64)),
+                     pa.array(signature.astype(np.uint64).view(np.int64)), pa.array(context, pa.int32()),
                      pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                    names=["doc_id", "signature", "start", "end"])
+                    names=["doc_id", "signature", "context", "start", "end"])
 
-    return docs.mapInArrow(choose, "doc_id long, signature long, start int, end int")
+    return docs.mapInArrow(choose, "doc_id long, signature long, context int, start int, end int")
+
+
+def first_holders(runs: DataFrame, key: list[str]) -> DataFrame:
+    """The smallest ``doc_id`` of every ``key`` that several documents have."""
+    return (runs.groupBy(*key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+            .where("first_doc_id <> last").drop("last"))
 
 
 def similar_runs(found: np.ndarray, least: int, share: float) -> list[tuple[int, int]]:
@@ -93,12 +119,12 @@ def similar_runs(found: np.ndarray, least: int, share: float) -> list[tuple[int,
 def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least`` words that an earlier document holds as well.
 
-    Equal runs of words point to the smallest doc_id among them.  The words around all runs
-    that point to the same document are compared with it: a passage is a stretch of 5-word
-    shingles of which the share ``similarity`` occurs in the other document.  A document
-    that holds only a part of a passage takes the runs of that part, and the others still
-    point to the document that holds more.  Every task handles runs or pairs of documents,
-    never all that share a passage.
+    Equal runs of words point to the smallest doc_id among them.  That document may hold only
+    a part of the passage, or just a common phrase, so a run also points to the smallest
+    doc_id where the same 24 and the same 42 words follow (``CONTEXTS``).  The words around all
+    runs that point to the same document are compared with it: a passage is a stretch of
+    5-word shingles of which the share ``similarity`` occurs in the other document.  Every task
+    handles runs or pairs of documents, never all that share a passage.
 
     Returns doc_id, start and end (words of its passage), first_doc_id (the other document)
     and first_start (where the passage begins there).  Null, empty and shorter texts have
@@ -109,12 +135,15 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
              .select(F.col("doc_id").cast("long").alias("doc_id"),
                      F.col("text").cast("string").alias("text")))
     runs = signature_runs(texts, least)
-    hubs = (runs.groupBy("signature")
-            .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-            .where("first_doc_id <> last").drop("last"))
+    shared = reliable_checkpoint(runs.join(first_holders(runs, ["signature"]), "signature"))
+    inner = shared.select("doc_id", "start", "end", F.posexplode(F.array(
+        *(F.xxhash64("signature", F.shiftright("context", 16 * k).bitwiseAND(0xFFFF))
+          for k in range(len(CONTEXTS))))).alias("level", "key"))
     pairs = reliable_checkpoint(
-        runs.join(hubs, "signature").where("doc_id <> first_doc_id")
-        .groupBy("doc_id", "first_doc_id")
+        inner.join(first_holders(inner, ["level", "key"]), ["level", "key"]).select(
+            "doc_id", "first_doc_id", "start", "end")
+        .union(shared.select("doc_id", "first_doc_id", "start", "end"))
+        .where("doc_id <> first_doc_id").groupBy("doc_id", "first_doc_id")
         .agg(F.greatest(F.min("start") - least, F.lit(0)).alias("start"),
              (F.max("end") + least).alias("end")))
 
@@ -152,10 +181,16 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
                                                           pa.int64(), pa.int32()))],
                 names=["doc_id", "start", "end", "first_doc_id", "first_start"])
 
-    parts = pairs.join(texts.dropDuplicates(["doc_id"]), "doc_id").mapInArrow(
-        cut, "doc_id long, first_doc_id long, start int, part string")
-    others = texts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("first_doc_id"), "text")
-    return parts.join(others, "first_doc_id").select(
+    # A document that many others are compared with meets them in several tasks.
+    shares = pairs.groupBy("first_doc_id").agg(F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"))
+    parts = (pairs.join(texts.dropDuplicates(["doc_id"]), "doc_id")
+             .mapInArrow(cut, "doc_id long, first_doc_id long, start int, part string")
+             .join(shares.where("shares > 1"), "first_doc_id", "left")
+             .withColumn("share", F.pmod(F.hash("doc_id"), F.coalesce("shares", F.lit(1)))).drop("shares"))
+    others = (texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "first_doc_id")
+              .join(shares, "first_doc_id")
+              .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
+    return parts.join(others, ["first_doc_id", "share"]).select(
         "doc_id", "first_doc_id", "start", "part", "text").mapInArrow(
         compare, "doc_id long, start int, end int, first_doc_id long, first_start int")
 

@@ -82,7 +82,8 @@ def join_sets(sets: list[np.ndarray], threshold: Fraction,
     """Links between sets: for every set the first set it can reach, and its number of links.
 
     An index lists, for every shingle that occurs twice, the sets that hold it, by size.
-    Only the part of the lists with sizes that can reach the threshold is looked at.  The
+    Each list is entered at the first set large enough to reach the threshold.  This place
+    only moves on from set to set, so what is skipped is never needed again.  The
     overlaps of a set with all others are not counted anew when the set before it is
     similar: they are that set's overlaps, plus the lists of the shingles gained, less
     those of the shingles lost.  With ``side``, only sets of different sides are linked.
@@ -94,17 +95,19 @@ def join_sets(sets: list[np.ndarray], threshold: Fraction,
     tokens, token = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
     owner = np.repeat(np.arange(n), size)
     by_token = np.argsort(token, kind="stable")
-    lists, ends = owner[by_token], np.cumsum(np.bincount(token, minlength=len(tokens)))
-    starts = np.append(0, ends[:-1])
-    shared = (ends - starts > 1)[token]
+    lists, count = owner[by_token], np.bincount(token, minlength=len(tokens))
+    ends, places = np.cumsum(count), token[by_token] * n + owner[by_token]
+    shared = (count > 1)[token]
     cuts = np.cumsum(size)
     own = [np.sort(token[lo:hi][shared[lo:hi]]) for lo, hi in zip(cuts - size, cuts)]
     side = None if side is None else side[order]
 
-    def holders(some: np.ndarray) -> np.ndarray:
+    def holders(some: np.ndarray, least: int) -> np.ndarray:
+        """How many of these shingles each set from ``least`` on has."""
         if not len(some):
             return np.zeros(n, np.int64)
-        return np.bincount(np.concatenate([lists[starts[t]:ends[t]] for t in some]), minlength=n)
+        starts = np.searchsorted(places, some * n + least)
+        return np.bincount(np.concatenate([lists[a:b] for a, b in zip(starts, ends[some])]), minlength=n)
 
     up, down = threshold.numerator, threshold.denominator
     first, links = np.arange(n), np.zeros(n, np.int64)
@@ -113,11 +116,12 @@ def join_sets(sets: list[np.ndarray], threshold: Fraction,
     for x in range(n):
         gained = np.setdiff1d(own[x], before, assume_unique=True)
         lost = np.setdiff1d(before, own[x], assume_unique=True)
+        lo = smallest[x]
         if len(gained) + len(lost) < len(own[x]):
-            overlap = overlap + holders(gained) - holders(lost)
+            overlap = overlap + holders(gained, lo) - holders(lost, lo)
         else:
-            overlap = holders(own[x])
-        before, lo = own[x], smallest[x]
+            overlap = holders(own[x], lo)
+        before = own[x]
         # |A and B| / |A or B| >= up / down, in whole numbers.
         near = overlap[lo:x] * (up + down) >= up * (size[lo:x] + size[x])
         if side is not None:
@@ -136,12 +140,15 @@ def join_sets(sets: list[np.ndarray], threshold: Fraction,
 
 def _join_groups(batches: Iterator[pa.RecordBatch], words: int, threshold: Fraction
                  ) -> Iterator[pa.RecordBatch]:
-    """Joins the documents of each run of rows with the same group."""
-    def join(rows: list[tuple]) -> pa.RecordBatch:
+    """Joins the documents of each run of rows with the same group.
+
+    Where two blocks meet, only documents of different blocks are linked; those of one block
+    are linked where it meets itself.
+    """
+    def join(group: tuple, rows: list[tuple]) -> pa.RecordBatch:
         ids = np.array([r[0] for r in rows])
         side = np.array([r[1] for r in rows])
-        reach, links = join_sets([r[2] for r in rows], threshold,
-                                 side if side.min() != side.max() else None)
+        reach, links = join_sets([r[2] for r in rows], threshold, side if group[1] != group[2] else None)
         low = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(low, reach, ids)
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(low[reach]), pa.array(links)],
@@ -154,12 +161,12 @@ def _join_groups(batches: Iterator[pa.RecordBatch], words: int, threshold: Fract
         for key, doc_id, side, s in zip(keys, batch.column("id").to_pylist(),
                                         batch.column("block").to_pylist(), sets):
             if key != group and rows:
-                yield join(rows)
+                yield join(group, rows)
                 rows = []
             group = key
             rows.append((doc_id, side, s))
     if rows:
-        yield join(rows)
+        yield join(group, rows)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:

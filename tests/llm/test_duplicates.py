@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from fractions import Fraction
 from itertools import combinations
 
@@ -72,6 +73,8 @@ def test_similar_documents_equal_brute_force(spark, odd_docs, prose, monkeypatch
     assert len(rows) == docs.count()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
         d: (len(s), low[d]) for d, s in sets.items()}
+    partners = {d: {frozenset(sets[a if b == d else b]) for a, b in links if d in (a, b)} - {frozenset(sets[d])} for d in sets}
+    assert {r.doc_id: r.links for r in rows} == {d: len(p) for d, p in partners.items()}
 
 
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
@@ -120,6 +123,39 @@ def test_passages_are_found_behind_documents_that_hold_a_part(spark, odd_docs, p
     assert found == {(300 + k, 200 + k, 40, 100) for k in range(60)}
 
 
+def test_passages_are_found_behind_documents_that_hold_its_two_halves(spark, odd_docs, prose):
+    rows = []
+    for k in range(60):
+        passage = prose(60, 9000 + k)
+        halves = " ".join(passage.split()[:35]), " ".join(passage.split()[-35:])
+        rows += [(k + 100 * n, f"{prose(40, 10_000 * n + k)} {x} {prose(40, 10_000 * n + 500 + k)}")
+                 for n, x in enumerate((*halves, passage, passage), 1)]
+    docs = spark.createDataFrame([(d, t, "s", 1, "x") for d, t in rows], odd_docs.schema)
+    found = {(r.doc_id, r.first_doc_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(400 + k, 300 + k, 40, 100) for k in range(60)}
+
+
+def test_all_exact_repeats_are_covered(spark, odd_docs, prose):
+    """Compared with every 50-word window of every earlier text."""
+    rng = random.Random(8)
+    pieces = [prose(rng.choice([12, 30, 45, 55, 80]), 800 + k) for k in range(60)]
+    texts = [" ".join(x for k in range(4) for x in (prose(rng.randint(0, 30), 5000 + 9 * d + k), rng.choice(pieces)))
+             for d in range(150)]
+    covered = {d: set() for d in range(150)}
+    docs = spark.createDataFrame([(d, t, "s", 1, "x") for d, t in enumerate(texts)], odd_docs.schema)
+    for r in passages.repeated_passages(docs).collect():
+        assert r.first_doc_id < r.doc_id
+        covered[r.doc_id].update(range(r.start, r.end))
+    seen, repeated = set(), 0
+    for d, words in enumerate(map(str.split, texts)):
+        windows = {i: tuple(words[i:i + 50]) for i in range(len(words) - 49)}
+        again = {i + k for i, w in windows.items() if w in seen for k in range(50)}
+        assert again <= covered[d]
+        repeated += len(again)
+        seen.update(windows.values())
+    assert repeated > 5000
+
+
 def test_edited_passages_are_found(spark, odd_docs, prose):
     rows = []
     for k in range(400):

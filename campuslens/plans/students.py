@@ -14,7 +14,7 @@ from campuslens.sources.tables import read_table
 # ------------------------------------------------- results stated in plain SQL
 
 
-def _term_sql(day: str) -> str:
+def term_sql(day: str) -> str:
     return f"""CASE WHEN month({day}) >= 9 THEN format('{{}}-{{}}-01', year({day}), year({day}) + 1)
             WHEN month({day}) = 1 THEN format('{{}}-{{}}-01', year({day}) - 1, year({day}))
             ELSE format('{{}}-{{}}-02', year({day}) - 1, year({day})) END"""
@@ -26,14 +26,14 @@ WITH seen AS (SELECT student_id, CAST(ts AS DATE) AS day FROM ({PARSED_PAYMENTS_
               UNION SELECT student_id, CAST(ts AS DATE) FROM ({PARSED_SWIPES_SQL}) g),
 steps AS (SELECT student_id, day, lag(day) OVER (PARTITION BY student_id ORDER BY day) AS before
           FROM seen WHERE day IS NOT NULL)
-SELECT student_id, department, {_term_sql('day')} AS term, before AS last_seen, day AS next_seen,
+SELECT student_id, department, {term_sql('day')} AS term, before AS last_seen, day AS next_seen,
        CAST(day - before - 1 AS INTEGER) AS silent_days
 FROM steps JOIN students USING (student_id)
-WHERE day - before - 1 >= 14 AND {_term_sql('day')} = {_term_sql('before')}
+WHERE day - before - 1 >= 14 AND {term_sql('day')} = {term_sql('before')}
 """
 
 AID_CANDIDATES_SQL = f"""
-WITH m AS (SELECT student_id, {_term_sql('ts')} AS term, CAST(substr(student_id, 1, 4) AS INTEGER) AS cohort,
+WITH m AS (SELECT student_id, {term_sql('ts')} AS term, CAST(substr(student_id, 1, 4) AS INTEGER) AS cohort,
                   count(*) AS meals, sum(amount_cents) / count(*) AS mean
            FROM ({SPEND_EVENTS_SQL}) e
            WHERE category IN ('breakfast', 'lunch', 'dinner', 'irregular_meal') AND amount_cents > 0

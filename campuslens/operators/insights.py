@@ -102,3 +102,22 @@ def spending_spikes(events: DataFrame, factor: float = 3.0, min_weeks: int = 4)
                          & (week_yuan >= F.lit(factor) * F.col("median_week_yuan")))
             .select("student_id", "week", week_yuan.alias("week_yuan"), "median_week_yuan",
                     (week_yuan / F.col("median_week_yuan")).alias("ratio")))
+
+
+def daily_visitor_sketches(swipes_with_ts: DataFrame) -> DataFrame:
+    """One summary of each day's visitors, of bounded size, which merges with others."""
+    valid = swipes_with_ts.where(F.col("ts").isNotNull() & F.col("student_id").isNotNull())
+    return valid.groupBy(day_of("ts").alias("day")).agg(
+        F.hll_sketch_agg("student_id", SKETCH_BITS).alias("visitors"))
+
+
+def visitors_by_span(sketches: DataFrame) -> DataFrame:
+    """Distinct visitors of every month, school term and of all days, from daily summaries.
+
+    A day may have several summaries, one for each load that brought swipes of it.
+    """
+    spans = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), span.alias("span")) for kind, span in (
+        ("month", F.date_format("day", "yyyy-MM")), ("term", school_term("day")), ("all", F.lit("all"))))))
+    return sketches.select("day", "visitors", spans).groupBy("kind", "span").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"))

@@ -109,6 +109,12 @@ def student_baskets(loans: DataFrame) -> DataFrame:
             .agg(sorted_set("title").alias("titles"), sorted_set("class_code").alias("class_codes")))
 
 
+def student_subjects(loans: DataFrame) -> DataFrame:
+    """Per student: the sorted first characters of all class codes, few however many the loans."""
+    complete = filter_complete_loans(loans.select("student_id", "title", "class_code"))
+    return complete.groupBy("student_id").agg(sorted_set(F.substring("class_code", 1, 1)).alias("classes"))
+
+
 def feature_maxima(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """One row: maxima of loan total, loan days and gate entries, each over its own table.
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslens.operators import insights, library, spending
+from campuslens.plans.common import Workspace
+from campuslens.plans.library import PARSED_SWIPES_SQL
 from campuslens.plans.payments import SPEND_EVENTS_SQL, SPEND_TOTALS_SQL
+from campuslens.plans.students import term_sql
+from campuslens.sources.sinks import save_table
 from campuslens.sources.tables import read_table
 
 # ------------------------------------------------- results stated in plain SQL
@@ -52,6 +56,13 @@ FROM (SELECT *, CASE WHEN regexp_full_match(read_time, '\d{4}-\d{2}-\d{2} \d{2}:
 WHERE ts IS NOT NULL AND student_id IS NOT NULL GROUP BY 1
 """
 
+EXACT_VISITORS_BY_SPAN_SQL = f"""
+WITH days AS (SELECT student_id, CAST(ts AS DATE) AS day FROM ({PARSED_SWIPES_SQL}) g WHERE ts IS NOT NULL AND student_id IS NOT NULL),
+spans AS (SELECT 'month' AS kind, strftime(day, '%Y-%m') AS span, * FROM days
+          UNION ALL SELECT 'term', {term_sql('day')}, * FROM days UNION ALL SELECT 'all', 'all', * FROM days)
+SELECT kind, span, min(day) AS first_day, max(day) AS last_day, count(DISTINCT student_id) AS visitors FROM spans GROUP BY 1, 2
+"""
+
 # ------------------------------------------------------------------------ jobs
 
 
@@ -90,3 +101,14 @@ def province_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a student spent at least three times their own median week."""
     return insights.spending_spikes(_events(spark, data_dir))
+
+
+def visitor_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct library visitors of months, terms and all days, from stored daily summaries.
+
+    Every load adds its own summaries to the table, so older swipes are never read again.
+    """
+    ws = Workspace(spark, "visitor-sketches")
+    swipes = library.with_swipe_time(read_table(spark, data_dir, "gate_swipes"))
+    save_table(insights.daily_visitor_sketches(swipes), ws.table("daily_visitors"), mode="append")
+    return insights.visitors_by_span(spark.read.parquet(ws.table("daily_visitors")))

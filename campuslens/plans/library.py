@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslens import config
 from campuslens.functions import pack_items, unpack_items
-from campuslens.operators import cleaning, insights, library
+from campuslens.operators import cleaning, insights, library, titles
 from campuslens.plans.common import Workspace
 from campuslens.session import reliable_checkpoint
 from campuslens.sources.tables import read_table
@@ -203,6 +203,21 @@ FROM v LEFT JOIN l ON l.student_id = v.student_id AND l.day = v.day
 GROUP BY v.student_id
 """
 
+TITLE_VARIANTS_SQL = r"""
+WITH RECURSIVE t AS (SELECT title, count(*) AS loans,
+                            trim(regexp_replace(lower(title), '[\s　 ]+', ' ', 'g')) AS form
+                     FROM loans WHERE title <> '' GROUP BY title),
+f AS (SELECT DISTINCT form, regexp_replace(form, '[^0-9一二三四五六七八九十]', '', 'g') AS numerals FROM t),
+links AS (SELECT a.form AS a, b.form AS b FROM f a JOIN f b USING (numerals)
+          WHERE length(a.form) >= 12 AND length(b.form) >= 12 AND a.form <> b.form
+            AND abs(length(a.form) - length(b.form)) <= 2 AND levenshtein(a.form, b.form) <= 2),
+reach AS (SELECT form, form AS other FROM f UNION SELECT reach.form, links.b FROM reach JOIN links ON links.a = reach.other),
+books AS (SELECT form, min(other) AS book FROM reach GROUP BY form)
+SELECT title, first_value(title) OVER (PARTITION BY book ORDER BY loans DESC, title) AS book_title,
+       count(*) OVER (PARTITION BY book) AS spellings, loans
+FROM t JOIN books USING (form) QUALIFY spellings > 1
+"""
+
 # ------------------------------------------------------------------------ jobs
 
 
@@ -376,3 +391,8 @@ def gate_swipe_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten titles for each reader that most often accompany their own on one visit."""
     return library.title_recommendations(read_table(spark, data_dir, "loans"))
+
+
+def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of titles that mean the same book, with the one to use."""
+    return titles.title_variants(read_table(spark, data_dir, "loans"))

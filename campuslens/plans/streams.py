@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from campuslens.functions import cents_to_yuan, day_of
 from campuslens.plans.common import Workspace
-from campuslens.streaming import merges
+from campuslens.streaming import joins, merges
 
-from campuslens.plans.library import GATE_ENTRY_MERGE_SQL
+from campuslens.plans.library import GATE_ENTRY_MERGE_SQL, PARSED_LOANS_SQL, PARSED_SWIPES_SQL
 
 # Entries and distinct students per day, stated in SQL over the raw gate log.
 DAILY_GATE_COUNTS_SQL = f"""
@@ -26,6 +26,13 @@ FROM ({GATE_ENTRY_MERGE_SQL}) m GROUP BY 1
 # part files; a stream does not accept the plain path of a file.
 PAYMENTS = "card_txns.parque[t]"
 SWIPES = "gate_swipes.parque[t]"
+LOANS = "loans.parque[t]"
+
+ENTRIES_WITH_LOANS_SQL = f"""
+SELECT g.student_id, g.log_id, g.ts AS entry_ts, l.title, l.ts AS loan_ts
+FROM ({PARSED_SWIPES_SQL}) g JOIN ({PARSED_LOANS_SQL}) l
+  ON g.student_id = l.student_id AND l.ts BETWEEN g.ts AND g.ts + INTERVAL 2 HOUR
+"""
 
 
 def _paths(spark: SparkSession, label: str) -> merges.StreamPaths:
@@ -109,3 +116,18 @@ def stream_daily_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming library entries and students per day."""
     return daily_gate_counts_stream(spark, f"{data_dir}/{SWIPES}",
                                     _paths(spark, "stream-gate-daily"))
+
+
+def entry_then_loan_stream(spark: SparkSession, swipes_dir: str, loans_dir: str, paths: merges.StreamPaths,
+                           max_files: int | None = None) -> DataFrame:
+    """Matches entries and loans until caught up; returns all pairs found so far."""
+    pairs = joins.entries_with_loans(merges.swipes_stream(spark, swipes_dir, max_files_per_trigger=max_files),
+                                     merges.loans_stream(spark, loans_dir, max_files_per_trigger=max_files))
+    merges.run_until_caught_up(pairs, paths, mode="append")
+    return merges.all_rows(spark, paths.output, pairs.schema)
+
+
+def stream_entry_then_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Library entries followed by a loan within two hours, found as both logs arrive."""
+    return entry_then_loan_stream(spark, f"{data_dir}/{SWIPES}", f"{data_dir}/{LOANS}",
+                                  _paths(spark, "stream-entry-then-loan"))

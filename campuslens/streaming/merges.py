@@ -95,9 +95,10 @@ def _write_updates(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(aggregate: DataFrame, paths: StreamPaths, name: str | None = None) -> None:
+def run_until_caught_up(aggregate: DataFrame, paths: StreamPaths, name: str | None = None,
+                        mode: str = "update") -> None:
     """Processes every file available now, then stops; resumes from the checkpoint."""
-    writer = (aggregate.writeStream.outputMode("update")
+    writer = (aggregate.writeStream.outputMode(mode)
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(_write_updates(paths.output))
               .trigger(availableNow=True))
@@ -109,6 +110,16 @@ def run_until_caught_up(aggregate: DataFrame, paths: StreamPaths, name: str | No
         raise RuntimeError(str(query.exception()))
 
 
+def all_rows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """Every row that a stream has written; none if nothing has landed yet."""
+    try:
+        return spark.read.schema(schema).parquet(output).select(*schema.names)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def current_state(spark: SparkSession, output: str, keys: Sequence[str],
                   schema: T.StructType) -> DataFrame:
     """The latest version of every key written by a streaming merge.
@@ -117,14 +128,7 @@ def current_state(spark: SparkSession, output: str, keys: Sequence[str],
     id; it is combined map-side, so no per-key history is gathered.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
-    log_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    try:
-        log = spark.read.schema(log_schema).parquet(output)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No batch has produced output yet (nothing has landed).
-        return spark.createDataFrame([], schema)
+    log = all_rows(spark, output, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]).select(
@@ -160,3 +164,8 @@ def payments_stream(spark: SparkSession, source_dir: str, glob: str | None = Non
 def swipes_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, source_dir, schemas.GATE_SWIPES, glob, max_files_per_trigger)
+
+
+def loans_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, source_dir, schemas.LOANS, glob, max_files_per_trigger)

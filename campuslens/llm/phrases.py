@@ -15,9 +15,11 @@ from campuslens.session import reliable_checkpoint
 
 SPACES, PIECE_ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
 # Bytes of text whose phrases are counted at once in a task.
-GROUP = 8 << 20
+GROUP = 4 << 20
+# Phrases written out at once.
+BLOCK = 1 << 16
 # Counters of one summary; there are as many summaries as the corpus needs.
-CAPACITY = 1 << 21
+CAPACITY = 1 << 20
 # log2 of the bits that mark phrases which may be frequent: 16 MB, whatever the corpus.
 MARK_BITS = 27
 # Copies of a single word's count, so that phrases with a very common word spread over tasks.
@@ -49,18 +51,21 @@ class PhraseGroup:
             first = np.flatnonzero(self.piece[:n] == self.piece[size - 1:])
             yield size, first, mix(total[first])
 
-    def phrases(self, first: np.ndarray, size: np.ndarray) -> pa.Array:
-        """Runs as text: lower case, with one space between words."""
+    def phrases(self, first: np.ndarray, size: np.ndarray) -> Iterator[pa.Array]:
+        """Runs as text, in blocks: lower case, with one space between words."""
         codes = np.append(_CODES[self.data], np.uint64(0))
         kept = codes != 0
         kept[self.end] = True
-        place = np.cumsum(kept) - kept
         clean = np.where(codes[kept] == 0, 32, codes[kept] - 1).astype(np.uint8)
-        start, end = place[self.start[first]], place[self.end[first + size - 1]]
-        ends = np.cumsum(end - start)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(end - ends, end - start)
-        return pa.LargeStringArray.from_buffers(
-            len(first), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(clean[at]))
+        del codes
+        place = np.cumsum(kept) - kept
+        starts, finishes = place[self.start[first]], place[self.end[first + size - 1]]
+        for lo in range(0, len(first), BLOCK):
+            start, end = starts[lo:lo + BLOCK], finishes[lo:lo + BLOCK]
+            ends = np.cumsum(end - start)
+            at = np.arange(ends[-1]) + np.repeat(end - ends, end - start)
+            yield pa.LargeStringArray.from_buffers(
+                len(start), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(clean[at]))
 
 
 def phrase_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[PhraseGroup]:
@@ -195,7 +200,9 @@ def frequent_phrases(docs: DataFrame, most_words: int = 4, least: int = 30) -> D
                 _, at, n = np.unique(h[marked], return_index=True, return_counts=True)
                 found.append((first[marked][at], np.full(len(at), size), n))
             first, size, n = (np.concatenate(x) for x in zip(*found))
-            yield _rows(names[group.text[first]], group.phrases(first, size), size, n)
+            for k, phrases in enumerate(group.phrases(first, size)):
+                own = slice(k * BLOCK, (k + 1) * BLOCK)
+                yield _rows(names[group.text[first[own]]], phrases, size[own], n[own])
             lang, text = np.unique(names, return_inverse=True)
             words = np.bincount(text[group.text], minlength=len(lang))
             yield _rows(lang, pa.array([""] * len(lang)), np.zeros(len(lang), int), words)

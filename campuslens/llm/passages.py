@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from campuslens.llm.row_ids import with_own_ids
 from campuslens.llm.words import BASE, mix, text_shingles, text_words
-from campuslens.session import reliable_checkpoint
+from campuslens.session import run_folder
 
 SHINGLE = 5
 # Runs of this many words are compared between documents; one of every ``NEIGHBOURS`` is
-# chosen.  Two texts that share RUN + NEIGHBOURS - 1 = 16 words in a row thus share a chosen
-# run, and passages of 50 words or more with a similarity of 0.8 always have 16 such words.
+# chosen.  Two texts that share RUN + NEIGHBOURS - 1 = 18 words in a row thus share a chosen
+# run, and passages of 50 words or more with a similarity of 0.8 always have 18 such words: an
+# edit changes 5 shingles, so 54 words are the fewest with two edits that lie far apart.
 RUN = 8
-NEIGHBOURS = 9
+NEIGHBOURS = 11
 # Least bits of a packed number that hold a place in a chunk of texts.
 PLACE_BITS = 26
 # Words from a run's first on that tell its uses in different surroundings apart.  A repeated
-# passage of 50 words holds 42 words from a chosen run on.
-CONTEXTS = (24, 42)
+# passage of 50 words holds 40 words from a chosen run on.
+CONTEXTS = (24, 40)
 # Documents that one task compares with the same other document.
 SHARE = 500
 
@@ -97,10 +98,11 @@ def signature_runs(docs: DataFrame, least: int) -> DataFrame:
     return docs.mapInArrow(choose, "doc_id long, signature long, context int, start int, end int")
 
 
-def first_holders(runs: DataFrame, key: list[str]) -> DataFrame:
-    """The smallest ``doc_id`` of every ``key`` that several documents have."""
-    return (runs.groupBy(*key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-            .where("first_doc_id <> last").drop("last"))
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: smaller than a checkpoint, and of known size."""
+    folder = run_folder(df.sparkSession, "passages")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def similar_runs(found: np.ndarray, least: int, share: float) -> list[tuple[int, int]]:
@@ -121,7 +123,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
 
     Equal runs of words point to the smallest doc_id among them.  That document may hold only
     a part of the passage, or just a common phrase, so a run also points to the smallest
-    doc_id where the same 24 and the same 42 words follow (``CONTEXTS``).  The words around all
+    doc_id where the same 24 and the same 40 words follow (``CONTEXTS``).  The words around all
     runs that point to the same document are compared with it: a passage is a stretch of
     5-word shingles of which the share ``similarity`` occurs in the other document.  Every task
     handles runs or pairs of documents, never all that share a passage.
@@ -135,18 +137,32 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
              .select(F.col("doc_id").cast("long").alias("doc_id"),
                      F.col("text").cast("string").alias("text")))
     runs = signature_runs(texts, least)
-    shared = reliable_checkpoint(runs.join(first_holders(runs, ["signature"]), "signature"))
-    inner = shared.select("doc_id", "start", "end", F.posexplode(F.array(
+    # One byte of the contexts shows whether a run has different surroundings.
+    around = F.pmod(F.col("context"), F.lit(127)).cast("byte")
+    hubs = runs.groupBy("signature").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.min(around).alias("low"), F.max(around).alias("high")).where("first_doc_id <> last").select(
+        "signature", "first_doc_id", ((F.col("n") > 2) & (F.col("low") != F.col("high"))).alias("varied"))
+    shared = _stored(runs.join(hubs, "signature").select(
+        "doc_id", "first_doc_id", "start", "end",
+        *(F.when(F.col("varied"), F.col(c)).alias(c) for c in ("signature", "context"))))
+    inner = shared.where("signature is not null").select("doc_id", "start", "end", F.posexplode(F.array(
         *(F.xxhash64("signature", F.shiftright("context", 16 * k).bitwiseAND(0xFFFF))
           for k in range(len(CONTEXTS))))).alias("level", "key"))
-    pairs = reliable_checkpoint(
-        inner.join(first_holders(inner, ["level", "key"]), ["level", "key"]).select(
-            "doc_id", "first_doc_id", "start", "end")
+    firsts = (inner.groupBy("level", "key").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+              .where("first_doc_id <> last").drop("last"))
+    pairs = _stored(
+        inner.join(firsts, ["level", "key"]).select("doc_id", "first_doc_id", "start", "end")
         .union(shared.select("doc_id", "first_doc_id", "start", "end"))
         .where("doc_id <> first_doc_id").groupBy("doc_id", "first_doc_id")
         .agg(F.greatest(F.min("start") - least, F.lit(0)).alias("start"),
              (F.max("end") + least).alias("end")))
 
+    def texts_of(ids: str) -> DataFrame:
+        """One text for each document in a column of the pairs."""
+        return (texts.withColumnRenamed("doc_id", ids).join(pairs.select(ids), ids, "left_semi")
+                .dropDuplicates([ids]))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keeps only the words around the runs."""
         for batch in batches:
@@ -183,12 +199,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
 
     # A document that many others are compared with meets them in several tasks.
     shares = pairs.groupBy("first_doc_id").agg(F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"))
-    parts = (pairs.join(texts.dropDuplicates(["doc_id"]), "doc_id")
+    parts = (pairs.join(texts_of("doc_id"), "doc_id")
              .mapInArrow(cut, "doc_id long, first_doc_id long, start int, part string")
              .join(shares.where("shares > 1"), "first_doc_id", "left")
              .withColumn("share", F.pmod(F.hash("doc_id"), F.coalesce("shares", F.lit(1)))).drop("shares"))
-    others = (texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "first_doc_id")
-              .join(shares, "first_doc_id")
+    others = (texts_of("first_doc_id").join(shares, "first_doc_id")
               .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
     return parts.join(others, ["first_doc_id", "share"]).select(
         "doc_id", "first_doc_id", "start", "part", "text").mapInArrow(

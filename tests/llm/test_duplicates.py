@@ -101,10 +101,11 @@ def test_shared_passages_are_found_and_cut(spark, odd_docs, no_docs, prose):
     rows = [(100 + k, f"{prose(80, 600 + k)}\n{passage}\n{prose(70, 700 + k)}", "s", 1, "x") for k in range(6)]
     docs = odd_docs.dropDuplicates().union(spark.createDataFrame(rows, odd_docs.schema))
     found = passages.repeated_passages(docs)
-    spans = {r.doc_id: r for r in found.collect()}
-    assert set(spans) == {65, 101, 102, 103, 104, 105}
-    assert all((spans[d].start, spans[d].end, spans[d].first_doc_id, spans[d].first_start)
-               == (80, 140, 100, 80) for d in range(101, 106))
+    spans = {tuple(r) for r in found.collect()}
+    assert {s[0] for s in spans} == {65, 101, 102, 103, 104, 105}
+    assert {(d, 80, 140, 100, 80) for d in range(101, 106)} <= spans
+    # A run at the edge of the passage may only occur in some copies, which then also meet each other.
+    assert all(80 <= start < end <= 140 and 100 <= other < d for d, start, end, other, _ in spans if d > 65)
     left = {r.doc_id: r.text for r in passages.remove_passages(docs, found).collect()}
     assert len(left) == docs.count() and left[65] == "" and passage in left[100]
     assert left[103] == f"{prose(80, 603)}\n{prose(70, 703)}" and left[60] is None

@@ -140,13 +140,15 @@ def province_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrates payments keeping the analysed columns and rows inside the period.
 
-    The source is read in parallel splits (file splits here; range queries
-    with :func:`campuslens.sources.jdbc.jdbc_ranges` for a database source)
-    and the extract is written as a table.
+    With a source database in the session settings (``sources.jdbc``) its table
+    ``card_txns`` is read in parallel ranges of the operation counter, else the files of
+    ``data_dir`` in parallel splits.  The extract is written as a table.
     """
     ws = Workspace(spark, "payment-extract")
-    source = spending.with_payment_time(read_table(spark, data_dir, "card_txns"))
-    extracted = jdbc.extract(source, ["student_id", "ts", "amount_cents", "description"], "ts",
+    payments = jdbc.source_table(spark, "card_txns", "op_count")
+    if payments is None:
+        payments = read_table(spark, data_dir, "card_txns")
+    extracted = jdbc.extract(spending.with_payment_time(payments), ["student_id", "ts", "amount_cents", "description"], "ts",
                              *config.PAYMENT_PERIOD)
     return ws.write(extracted, "consume_extract")
 

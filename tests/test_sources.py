@@ -161,3 +161,35 @@ def test_an_empty_term_file_empties_its_partition(spark):
     for term, landed in (("t1", rows), ("t2", rows), ("t1", rows.limit(0))):
         loaders.load_partition(landed, folder, "term", term)
     assert {r.term for r in spark.read.parquet(folder).collect()} == {"t2"}
+
+
+def test_payments_come_from_the_source_database_if_there_is_one(spark, sf0001, monkeypatch):
+    """No database runs in tests: the reader's options are checked, and its rows are made up."""
+    from campuslens.plans import loads
+    from campuslens.sources import jdbc
+
+    asked = []
+
+    class Reader:
+        def __getattr__(self, name):
+            return lambda *args, **kwargs: asked.append((name, *args, *kwargs.items())) or self
+
+        def load(self):
+            columns = "low long, high long"
+            rows = [(3, 90)]
+            if any("partitionColumn" in a for a in asked):
+                columns = "student_id string, op_time string, op_count long, amount_cents long, description string, terminal_id string"
+                rows = [("a", "2016-03-01 10:00:00", 3, 5, "x", "t"), ("a", "2011-03-01 10:00:00", 90, 5, "x", "t")]
+            return spark.createDataFrame(rows, columns)
+
+    monkeypatch.setattr(type(spark), "read", property(lambda self: Reader()))
+    spark.conf.set("spark.campuslens.source.url", "jdbc:made-up")
+    try:
+        table = jdbc.source_table(spark, "card_txns", "op_count")
+    finally:
+        monkeypatch.undo()
+        spark.conf.unset("spark.campuslens.source.url")
+    options = dict(a[1:3] for a in asked if a[0] == "option")
+    assert (options["partitionColumn"], options["lowerBound"], options["upperBound"], options["numPartitions"]) == ("op_count", "3", "91", 32)
+    monkeypatch.setattr(jdbc, "source_table", lambda *_: table)
+    assert [(r.student_id, r.amount_cents) for r in loads.payment_extract(spark, sf0001).collect()] == [("a", 5)]

@@ -65,6 +65,28 @@ def merge_gate_swipes(gate_swipes: DataFrame, unit: str = "minute") -> DataFrame
             .agg(F.min("ts").alias("ts")))
 
 
+def grown_days(held: DataFrame, added: DataFrame) -> DataFrame:
+    """Entries and visitors of each day that gains an entry when swipes are ``added`` to a log.
+
+    Only days of added swipes are read from the log, and swipes are counted by student and
+    day before visitors are.
+    """
+    new = merge_gate_swipes(added).withColumn("day", day_of("minute"))
+    days = new.select(F.col("day").alias("_day")).distinct()
+    old = (merge_gate_swipes(held.join(days, day_of(parse_log_time("read_time")) == F.col("_day"),
+                                       "left_semi"))
+           .withColumn("day", day_of("minute")))
+    count = F.count(F.lit(1))
+    before = F.col("before")
+    return (old.withColumn("held", F.lit(True)).unionByName(new.withColumn("held", F.lit(False)))
+            .groupBy("day", "student_id", "name", "minute").agg(F.max("held").alias("held"))
+            .groupBy("day", "student_id").agg(F.count_if("held").alias("before"), count.alias("after"))
+            .groupBy("day").agg(F.sum(before).alias("entries_before"), F.sum("after").alias("entries_after"),
+                                F.count_if(before > 0).alias("visitors_before"),
+                                count.alias("visitors_after"))
+            .where("entries_after > entries_before"))
+
+
 def gate_counts(entries: DataFrame) -> DataFrame:
     """Library entries per student."""
     return entries.groupBy("student_id").agg(F.count(F.lit(1)).alias("entries"))

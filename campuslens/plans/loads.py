@@ -8,14 +8,18 @@ from pyspark.sql import types as T
 
 from campuslens import config
 from campuslens.functions import parse_log_time
-from campuslens.operators import mining, spending
+from campuslens.operators import library, mining, quality, spending
 from campuslens.plans import clusters
 from campuslens.plans.common import Workspace
+from campuslens.plans.library import PARSED_SWIPES_SQL
 from campuslens.plans.payments import PARSED_PAYMENTS_SQL
+from campuslens.plans.quality import GATE_LINES_VALIDATION_SQL
 from campuslens.plans.rules import loan_visit_baskets
 from campuslens.sources import files, jdbc, loaders, schemas
-from campuslens.sources.delimited import parse_delimited
+from campuslens.sources.delimited import field, parse_delimited, split_fields
+from campuslens.session import reliable_checkpoint
 from campuslens.sources.results import ResultStore
+from campuslens.sources.sinks import save_table
 from campuslens.sources.tables import read_table
 
 # ------------------------------------------------- results stated in plain SQL
@@ -41,6 +45,22 @@ SELECT CASE WHEN f[1] <> '\N' THEN f[1] END AS log_id,
 FROM (SELECT string_split(line, chr(9)) AS f FROM gate_lines) g
 """
 
+GATE_LOG_REFRESH_SQL = rf"""
+WITH good AS (SELECT line, string_split(line, chr(9)) AS f FROM ({GATE_LINES_VALIDATION_SQL}) v
+              WHERE reason IS NULL AND line IS NOT NULL),
+new AS (SELECT line FROM (SELECT nullif(f[1], '\N') AS id, min(line) AS line FROM good GROUP BY 1) n
+        WHERE NOT EXISTS (SELECT 1 FROM gate_swipes g WHERE g.log_id IS NOT DISTINCT FROM n.id)),
+added AS (SELECT nullif(f[3], '\N') AS student_id, nullif(f[4], '\N') AS name, CAST(f[2] AS TIMESTAMP) AS ts
+          FROM (SELECT string_split(line, chr(9)) AS f FROM new) n),
+entries AS (SELECT student_id, name, date_trunc('minute', ts) AS minute, bool_or(held) AS held
+            FROM (SELECT student_id, name, ts, true AS held FROM ({PARSED_SWIPES_SQL}) g
+                  UNION ALL SELECT *, false FROM added) s
+            WHERE ts IS NOT NULL AND student_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT CAST(minute AS DATE) AS day, count(*) FILTER (held) AS entries_before, count(*) AS entries_after,
+       count(DISTINCT student_id) FILTER (held) AS visitors_before, count(DISTINCT student_id) AS visitors_after
+FROM entries GROUP BY 1 HAVING NOT bool_and(held)
+"""
+
 PROVINCE_PUBLISH_SQL = "SELECT province_id, province FROM provinces"
 
 PAYMENT_EXTRACT_SQL = f"""
@@ -74,6 +94,30 @@ def gate_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.GATE_SWIPES).parquet(table)
 
 
+def gate_log_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds a landed gate file to the lasting gate log; reports days whose entries grew.
+
+    The first run starts the log from the gate table.  A log id is loaded once: lines whose
+    id the log holds add nothing, and of new lines with one id the smallest is taken.  So a
+    file may be loaded again, also after a failure.  Rejected lines of the latest file lie
+    beside the log with their reason.
+    """
+    ws = Workspace(spark, "gate-refresh")
+    table = ws.table("gate_log")
+    save_table(read_table(spark, data_dir, "gate_swipes"), table, mode="ignore")
+    held = spark.read.schema(schemas.GATE_SWIPES).parquet(table)
+
+    lines = quality.validate_gate_lines(read_table(spark, data_dir, "gate_lines")).where("line is not null")
+    loaders.load_overwrite(lines.where("reason is not null"), ws.table("gate_log_rejected"))
+    log_id = field(split_fields("line"), 0)
+    new = lines.where("reason is null").groupBy(log_id.alias("id")).agg(F.min("line").alias("line"))
+    known = held.select(F.col("log_id").alias("known")).distinct()
+    added = reliable_checkpoint(parse_delimited(
+        new.join(known, F.col("id").eqNullSafe(F.col("known")), "left_anti"), schemas.GATE_SWIPES, "line"))
+    save_table(added, table, mode="append")
+    return library.grown_days(held, added)
+
+
 def loan_term_load(spark: SparkSession, data_dir: str, term: str = "2016-2017-01") -> DataFrame:
     """Loads one term's loan file into its partition of the loan table.
 

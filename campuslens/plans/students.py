@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslens.operators import spending, students
+from campuslens.operators import forecasts, release, spending, students
 from campuslens.plans.library import (GATE_SWIPE_VALIDATION_SQL, PARSED_LOANS_SQL,
                                       PARSED_SWIPES_SQL)
 from campuslens.plans.payments import (PARSED_PAYMENTS_SQL, PAYMENT_VALIDATION_SQL,
@@ -92,3 +94,20 @@ def student_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every undergraduate with all spending, loan and library-entry measures."""
     return students.student_feature_table(*(read_table(spark, data_dir, name) for name in
                                             ("students", "card_txns", "loans", "gate_swipes")))
+
+
+def next_term_readers(spark: SparkSession, data_dir: str, term: str = "2018-2019-01") -> DataFrame:
+    """How likely each undergraduate is to borrow in a term, so that the library can invite the others."""
+    return forecasts.next_term_readers(*(read_table(spark, data_dir, name) for name in
+                                         ("students", "loans", "gate_swipes")), term=term)
+
+
+def research_release(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Student measures for outside researchers: pseudonyms, and no rare combination of traits.
+
+    Pseudonyms stay the same between runs with the same ``secret``, which may also come from
+    the setting ``spark.campuslens.release.secret``.  Without either, every run draws a new one.
+    """
+    secret = secret or spark.conf.get("spark.campuslens.release.secret", None) or secrets.token_hex(32)
+    return release.release_students(student_feature_table(spark, data_dir),
+                                    read_table(spark, data_dir, "students"), secret)

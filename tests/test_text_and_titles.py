@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from campuslens.operators import insights as measures
 from campuslens.operators import titles
 from campuslens.operators.library import with_swipe_time
 from campuslens.plans import insights, library, streams, text_files
+from campuslens.streaming import joins, merges
 from campuslens.streaming.merges import StreamPaths
 from tests.compare import assert_same, duck_rows
 
@@ -96,3 +98,17 @@ def test_matched_stream_goes_on_after_a_stop(spark, sf001, tmp_path):
         found = streams.entry_then_loan_stream(spark, f"{tmp_path}/gate_swipes", f"{tmp_path}/loans", paths)
     _, expected = duck_rows(sf001, streams.ENTRIES_WITH_LOANS_SQL)
     assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_a_busy_card_is_matched_by_hours(spark, tmp_path, capsys):
+    """Made-up logs of one card: a swipe and a loan every 4 hours, and pairs at both ends of the 2 hours."""
+    time = F.date_format(F.timestamp_seconds(1_450_000_800 + 14_400 * F.col("id")), "yyyy-MM-dd HH:mm:ss")
+    rows = spark.range(300).select(time.alias("t"), "id").union(spark.createDataFrame(
+        [("2015-01-01 23:00:00", -1), ("2015-01-01 21:00:00", -2), ("2015-01-02 01:00:00", -3), ("2015-01-02 01:00:01", -4)], "t string, id long"))
+    rows.select(F.col("id").cast("string").alias("log_id"), F.col("t").alias("read_time"), F.lit("a").alias("student_id")).write.parquet(f"{tmp_path}/swipes")
+    rows.select(F.lit("a").alias("student_id"), F.col("id").cast("string").alias("title"), F.col("t").alias("loan_time")).write.parquet(f"{tmp_path}/loans")
+    found = streams.entry_then_loan_stream(spark, f"{tmp_path}/swipes", f"{tmp_path}/loans", StreamPaths(f"{tmp_path}/c", f"{tmp_path}/pairs"))
+    assert Counter((int(r.log_id), int(r.title)) for r in found.collect()) == Counter(
+        [(k, k) for k in range(-4, 300)] + [(-2, -1), (-1, -3), (-3, -4)])
+    joins.entries_with_loans(merges.swipes_stream(spark, f"{tmp_path}/swipes"), merges.loans_stream(spark, f"{tmp_path}/loans")).explain()
+    assert re.search(r"StreamingSymmetricHashJoin \[student_id#\d+, slot#", capsys.readouterr().out)

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
-from campuslens.operators import cleaning, students
+from campuslens.operators import cleaning, library, students
 from campuslens.plans import clusters as C
 from campuslens.plans import library as L
 from campuslens.plans import students as S
@@ -79,3 +80,26 @@ def test_routine_drift_shares_and_centres(spark, sf001):
     assert sum(weight.values()) == len(terms)
     lunches = sum(next(iter(centres[c]))[1] * n for c, n in weight.items())
     assert lunches == pytest.approx(sum(t.lunch for t in terms))
+
+
+def test_recommendations_do_not_depend_on_blocks(spark):
+    # Made-up visits: 40 readers with up to 6 of 30 titles a visit, and title 0 in most of them.
+    rng = random.Random(3)
+    pairs, owned = Counter(), defaultdict(set)
+    for k in range(200):
+        visit = {rng.randrange(30) for _ in range(6)} | ({0} if k % 5 else set())
+        owned[f"s{k % 40 // 4}{k % 4}"] |= set(list(visit)[:4])
+        pairs.update((a, b) for a in visit for b in visit if a != b)
+    expected = set()
+    for student, own in owned.items():
+        scores = Counter()
+        for (a, b), n in pairs.items():
+            scores[b] += n * (a in own and b not in own)
+        expected |= {(student, b, n) for b, n in sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:3] if n}
+    readers = spark.createDataFrame([(s, list(x)) for s, x in owned.items()], "student_id string, own array<long>")
+    counted = spark.createDataFrame([(*k, n) for k, n in pairs.items()], "own long, id long, visits long")
+    for block in (10, 1000):
+        found = defaultdict(list)
+        for r in library.best_partners(readers, counted, 3, block).collect():
+            found[r.student_id].append(r)
+        assert {tuple(r) for x in found.values() for r in sorted(x, key=lambda r: (-r.score, r.id))[:3]} == expected

@@ -84,6 +84,14 @@ def test_circles_need_close_companions_on_both_sides(spark):
         ("p1", "hub", "4", "1"), ("p2", "hub", "4", "1"), ("p4", "p4", "2", "1"), ("p5", "p4", "2", "1")]
 
 
+def test_companions_are_found_once_for_all_steps(spark, tmp_path, capsys):
+    spark.createDataFrame([("a", "b", 3), ("b", "c", 4)], "student_a string, student_b string, days int").write.parquet(f"{tmp_path}/pairs")
+    found = companions.student_circles(spark.read.parquet(f"{tmp_path}/pairs"))
+    found.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    assert found.count() == 3
+
+
 def test_groups_of_long_chains(spark):
     chain = [(k, k + 1) for k in range(60)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(map(tuple, graphs.connected_groups(spark.createDataFrame(chain, "a int, b int")).collect()))

@@ -14,15 +14,18 @@ from campuslens.sources.delimited import NULL_TOKEN, split_fields
 GATE_FIELDS = 7
 
 
-def problem_counts(log: DataFrame, name: str, reasons: Mapping[str, Column]) -> DataFrame:
+def problem_counts(log: DataFrame, name: str, reasons: Mapping[str, Column],
+                   rows_per_task: int = 500_000) -> DataFrame:
     """Rows per reason for one log, reasons counted independently, plus
     ``repeated_row``: rows beyond the first copy of an identical row.
 
-    Identical rows are grouped first (one shuffle, combined map-side), then
-    every reason is a weighted count over the groups in a single aggregate.
+    Identical rows are grouped first, then every reason is a weighted count over
+    the groups in a single aggregate.  Nearly all rows differ, so a task holds as
+    many groups as rows: the log is spread over one task for every ``rows_per_task``.
     The result has one row per reason with a count above zero.
     """
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    spread = log.repartition(1 + log.count() // rows_per_task, *log.columns)
+    copies = spread.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum(F.col("_copies") - 1).alias("repeated_row")]
     aggs += [F.sum(F.when(cond, F.col("_copies")).otherwise(0)).alias(r)
              for r, cond in reasons.items()]

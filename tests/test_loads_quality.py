@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from campuslens.operators.quality import problem_counts
 from campuslens.plans import insights as I
 from campuslens.plans import loads as Ld
 from campuslens.plans import quality as Q
@@ -85,3 +88,12 @@ def test_result_export_round_trip(spark, sf001):
     rows = {r.table: (r.mode, r.rows) for r in Ld.result_export(spark, sf001).collect()}
     assert set(rows) == {"consume_student_result", "consume_total_kmeans", "bookcat_apriori"}
     assert all(n > 0 for _, n in rows.values())
+
+
+def test_problem_counts_spread_the_log_by_its_rows(spark, capsys):
+    """Made-up log of 41 rows, one of them 21 times, in tasks of about 10 rows."""
+    log = spark.createDataFrame([(k, None) for k in range(20)] + [(99, "x")] * 21, "id int, note string")
+    found = problem_counts(log, "log", {"no_note": F.col("note").isNull()}, rows_per_task=10)
+    assert sorted(map(tuple, found.collect())) == [("log", "no_note", 20), ("log", "repeated_row", 20)]
+    found.explain()
+    assert ", 5), REPARTITION_BY_NUM" in capsys.readouterr().out

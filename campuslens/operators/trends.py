@@ -30,7 +30,7 @@ def class_sequences(loans: DataFrame, share: float = 0.1) -> DataFrame:
     than the one before.  Sequences grow by one subject a round: it is enough to know the
     earliest term in which a reader completes a sequence, and only sequences with enough
     readers grow on, since a longer one never has more.  There are at most as many rounds as
-    terms.
+    terms.  Readers are spread over more tasks as their sequences grow in number.
     """
     borrowed = (with_loan_time(filter_complete_loans(loans.select("student_id", "title", "class_code", "loan_time")))
                 .where(F.col("ts").isNotNull())
@@ -45,15 +45,16 @@ def class_sequences(loans: DataFrame, share: float = 0.1) -> DataFrame:
         followed = reliable_checkpoint(followed)
         common = followed.groupBy("sequence").agg(F.count(F.lit(1)).alias("readers")).where(
             F.col("readers") >= least)
-        return common, followed.join(common.select("sequence"), "sequence")
+        # There are no more common sequences however many readers there are.
+        return common, followed.join(F.broadcast(common.select("sequence")), "sequence")
 
     singles, followed = with_enough_readers(
         borrowed.groupBy("student_id", F.col("subject").alias("sequence")).agg(F.min("term").alias("end")))
     steps = borrowed.join(singles.select(F.col("sequence").alias("subject")), "subject")
     found = [singles.limit(0)]
-    while not followed.isEmpty():
+    while rows := followed.count():
         common, followed = with_enough_readers(
-            followed.join(steps, "student_id").where("term > end")
+            followed.repartition(1 + rows // 100_000, "student_id").join(steps, "student_id").where("term > end")
             .groupBy("student_id", F.concat("sequence", "subject").alias("sequence"))
             .agg(F.min("term").alias("end")))
         found.append(common)

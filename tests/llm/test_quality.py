@@ -43,6 +43,15 @@ def test_lines_that_a_host_repeats_reject_depleted_documents(spark, odd_docs, pr
     assert all(checked[100 + k].kept for k in range(30)) and checked[200].kept
 
 
+def test_documents_are_judged_by_the_text_that_remains(spark, odd_docs, prose):
+    footer = prose(30, 900)
+    own = {k: f"{prose(20, k)}\n\n{prose(20 if k % 2 else 5, 500 + k)}" for k in range(30)}
+    rows = [(k, f"{footer}\n{x}\n {footer.upper()}", "h", 1, "x") for k, x in own.items()]
+    got = rules.check_quality(spark.createDataFrame(rows, odd_docs.schema)).collect()
+    assert {r.doc_id: r.text for r in got} == own
+    assert all(r.boilerplate_words == 60 and not r.kept for r in got)
+
+
 def test_lines_of_several_words_are_boilerplate_in_large_hosts_too(spark, odd_docs, prose):
     last = {k: "Subscribe to our weekly letter" if k < 30 else "Read more" if k < 60 else "" for k in range(4000)}
     docs = spark.createDataFrame([(k, f"{prose(60, k)}\n{x}", "h", 1, "x") for k, x in last.items()], odd_docs.schema)

@@ -9,6 +9,7 @@ from campuslens.plans.loads import load_log_files
 from campuslens.session import run_folder
 from campuslens.sources import schemas
 from campuslens.sources.delimited import format_delimited
+from campuslens.sources.sinks import write_parts
 from campuslens.sources.tables import read_table
 
 LOG_WAREHOUSE_BUILD_SQL = r"""
@@ -28,12 +29,10 @@ def log_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the logs as text (payments in two parts, loans by term), then loads the files."""
     landing = run_folder(spark, "landing")
     line = format_delimited(schemas.CARD_TXNS.names).alias("value")
-    (read_table(spark, data_dir, "card_txns").select(line)
-     .withColumn("part", F.pmod(F.xxhash64("value"), F.lit(2)))
-     .write.partitionBy("part").text(f"{landing}/card_txns"))
-    (read_table(spark, data_dir, "loans")
-     .select(format_delimited(schemas.LOAN_FILE.names).alias("value"), "term")
-     .write.partitionBy("term").text(f"{landing}/loans"))
+    write_parts(read_table(spark, data_dir, "card_txns").select(line)
+                .withColumn("part", F.pmod(F.xxhash64("value"), F.lit(2))), f"{landing}/card_txns", "part")
+    write_parts(read_table(spark, data_dir, "loans")
+                .select(format_delimited(schemas.LOAN_FILE.names).alias("value"), "term"), f"{landing}/loans", "term")
     read_table(spark, data_dir, "gate_lines").select("line").write.text(f"{landing}/gate_lines")
     return load_log_files(spark, [f"{landing}/card_txns"], f"{landing}/loans",
                           f"{landing}/gate_lines")

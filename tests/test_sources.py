@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from campuslens.sources import delimited, files, loaders, schemas
+from campuslens.sources import delimited, files, loaders, schemas, sinks
 from campuslens.sources.results import ResultStore
 from campuslens.sources.tables import read_table
 
@@ -193,3 +193,13 @@ def test_payments_come_from_the_source_database_if_there_is_one(spark, sf0001, m
     assert (options["partitionColumn"], options["lowerBound"], options["upperBound"], options["numPartitions"]) == ("op_count", "3", "91", 32)
     monkeypatch.setattr(jdbc, "source_table", lambda *_: table)
     assert [(r.student_id, r.amount_cents) for r in loads.payment_extract(spark, sf0001).collect()] == [("a", 5)]
+
+
+def test_parts_hold_their_lines_in_order(spark):
+    lines = spark.createDataFrame([(f"line {k}", f"p{k % 3}") for k in range(30)], "value string, part string").coalesce(1)
+    folder, setting = _folder(), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    sinks.write_parts(lines, f"{folder}/parts", "part")
+    for k in range(3):
+        assert [r.value for r in spark.read.text(f"{folder}/parts/part=p{k}").collect()] == [f"line {x}" for x in range(k, 30, 3)]
+    assert spark.conf.get(setting) == before

@@ -76,6 +76,24 @@ def test_companions_meet_within_two_minutes_on_three_days(spark):
     assert rows(found, "*") == [("a", "b", "3", "1", "2016-03-01", "2016-03-04")]
 
 
+def test_meetings_stay_in_the_task_that_finds_them(spark, capsys):
+    paid = sorted({(f"s{k * k % 23}", f"t{k % 3}", k * 7919 % 6, k * 104729 % 3000) for k in range(900)})
+    card_txns = spark.createDataFrame([(s, t, f"2016-03-0{d + 1} 12:{x // 60:02}:{x % 60:02}") for s, t, d, x in paid],
+                                      "student_id string, terminal_id string, op_time string")
+    met = {}
+    for s, t, d, x in paid:
+        for s2, t2, d2, x2 in paid:
+            if s < s2 and (t, d) == (t2, d2) and abs(x - x2) <= 120:
+                met.setdefault((s, s2), set()).add((d, t))
+    found = companions.terminal_companions(card_txns.select("student_id"), card_txns, blocks=3)
+    assert {(r.student_a, r.student_b): (r.days, r.terminals) for r in found.collect()} == {
+        k: (len({d for d, _ in v}), len({t for _, t in v})) for k, v in met.items() if len({d for d, _ in v}) >= 3}
+    capsys.readouterr()
+    found.explain()
+    above, *below = capsys.readouterr().out.split("FlatMapCoGroupsInPandas")
+    assert below and "Aggregate" not in above
+
+
 def test_circles_need_close_companions_on_both_sides(spark):
     pairs = [("a", "b", 9), ("b", "c", 8), *(("hub", f"p{k}", 5) for k in range(6)), ("p4", "p5", 3), ("a", "hub", 3)]
     df = spark.createDataFrame([(min(a, b), max(a, b), d) for a, b, d in pairs], "student_a string, student_b string, days int")

log_warehouse_build: unescape only fields that hold a backslash

Symptom: Loading the landed text took most of the job's CPU time; the payments' load alone ran for 54 task seconds.
Evidence: The plan unescaped every field by a lambda function. Such a function is interpreted and split the whole line again for each field.
Fix: A field without a backslash is taken as it is; nothing can be escaped in it.
Effect: at 1 GB of input CPU 1333 -> 739 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.96 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6797 -> 3471 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 35.63 -> 35.63 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1360 -> 738 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 5.88 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -50,7 +50,9 @@ def unescape_text(value: Column) -> Column:
         return part
 
     # Escaped backslashes come first, so that the letter after one is left alone.
-    return F.array_join(F.transform(F.split(value, r"\\\\", -1), plain), "\\")
+    unescaped = F.array_join(F.transform(F.split(value, r"\\\\", -1), plain), "\\")
+    # Nothing is escaped without a backslash, and splitting every field costs more than the look.
+    return F.when(F.contains(value, F.lit("\\")), unescaped).otherwise(value)
 
 
 def format_delimited(columns: Sequence[str], sep: str = "\t") -> Column:

@@ -28,6 +28,15 @@ def test_hive_text_conventions(spark):
     assert rows[3].memo == "7"
 
 
+def test_only_fields_with_a_backslash_are_unescaped(spark, capsys):
+    texts = [None, "", "plain", "\\N", "\\", "a\\\\tb", "a\tb\r\n", "\\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("line", delimited.escape_text(F.col("text")))
+    back = df.select("text", delimited.unescape_text(F.col("line")).alias("back"))
+    assert [r.back for r in back.collect()] == texts
+    back.explain()
+    assert "WHEN Contains(" in capsys.readouterr().out
+
+
 def test_read_delimited_files_with_types(spark):
     folder = _folder()
     with open(os.path.join(folder, "provinces.txt"), "w", encoding="utf-8") as fh:

@@ -112,6 +112,26 @@ def test_shared_passages_are_found_and_cut(spark, odd_docs, no_docs, prose):
     assert passages.repeated_passages(no_docs).collect() == []
 
 
+def test_cut_texts_move_once_to_the_other_document(spark, odd_docs, prose, monkeypatch, capsys):
+    """Also where the other document is shared out among tasks and nothing is small enough to broadcast."""
+    passage = prose(60, 900)
+    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(
+        [(k, f"{prose(30, k)} {passage} {prose(30, k + 50)}") for k in range(200, 212)], "doc_id long, text string"))
+    want = sorted(passages.repeated_passages(docs).collect())
+    assert {r.doc_id for r in want if r.first_doc_id == 200} == set(range(201, 212))
+    monkeypatch.setattr(passages, "SHARE", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = passages.repeated_passages(docs)
+        assert sorted(found.collect()) == want
+        capsys.readouterr()
+        passages.repeated_passages(docs).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert plan[plan.index("MapInArrow compare("):plan.index("MapInArrow cut(")].count("Exchange ") == 1
+
+
 def test_passages_are_found_behind_documents_that_hold_a_part(spark, odd_docs, prose):
     rows = []
     for k in range(60):

class_sequences: filter loans without a shuffle and count sequences once

Symptom: The job shuffled 48 MB for 0.02 GB of input.
Evidence: Every round shuffled all loans by subject, to keep the common subjects, and again by student. The counts of common sequences were computed up to three times, for the filter, the next round and the result.
Fix: The common subjects are broadcast: each has a tenth of all readers, so their number doesn't grow with the readers. Counts of common sequences are stored once; their sum replaces another pass over the readers' rows.
Effect: at 1 GB of input CPU 1008 -> 687 s, shuffle 0.79 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 154 -> 154 MB; at 6 GB of input CPU 3599 -> 2554 s, shuffle 4.34 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 302 -> 208 MB; with hot keys, at 1 GB of input CPU 921 -> 674 s, shuffle 0.81 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 149 -> 149 MB.

@@ -43,16 +43,17 @@ def class_sequences(loans: DataFrame, share: float = 0.1) -> DataFrame:
     def with_enough_readers(followed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Sequences that enough readers follow, and the rows of these readers."""
         followed = reliable_checkpoint(followed)
-        common = followed.groupBy("sequence").agg(F.count(F.lit(1)).alias("readers")).where(
-            F.col("readers") >= least)
+        # Stored, as both later rounds and the result read it.
+        common = reliable_checkpoint(followed.groupBy("sequence").agg(F.count(F.lit(1)).alias("readers")).where(
+            F.col("readers") >= least))
         # There are no more common sequences however many readers there are.
         return common, followed.join(F.broadcast(common.select("sequence")), "sequence")
 
     singles, followed = with_enough_readers(
         borrowed.groupBy("student_id", F.col("subject").alias("sequence")).agg(F.min("term").alias("end")))
-    steps = borrowed.join(singles.select(F.col("sequence").alias("subject")), "subject")
-    found = [singles.limit(0)]
-    while rows := followed.count():
+    steps = borrowed.join(F.broadcast(singles.select(F.col("sequence").alias("subject"))), "subject")
+    common, found = singles, [singles.limit(0)]
+    while rows := common.agg(F.sum("readers")).first()[0]:
         common, followed = with_enough_readers(
             followed.repartition(1 + rows // 100_000, "student_id").join(steps, "student_id").where("term > end")
             .groupBy("student_id", F.concat("sequence", "subject").alias("sequence"))

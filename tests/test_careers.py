@@ -136,6 +136,21 @@ def test_sequences_equal_brute_force(spark, sf001):
     assert found == expected and max(map(len, found)) > 2
 
 
+def test_common_sequences_are_counted_once(spark, capsys):
+    """Also with a reader without an id, repeated rows, and loans that don't count."""
+    lent = [(who, "t", code, f"{day} 10:00:00") for who in ("a", "b", None) for code, day in
+            (("A1", "2016-03-01"), ("A1", "2016-03-01"), ("B2", "2016-10-01"), ("C3", "2017-03-01"))]
+    lent += [("c", "t", "A1", "2016-03-01 10:00:00"), ("c", "t", None, "2016-10-01 10:00:00"), ("c", "", "B2", "2016-10-01 10:00:00"),
+             ("d", "t", "B2", "2016-02-31 10:00:00")]
+    df = spark.createDataFrame(lent, "student_id string, title string, class_code string, loan_time string")
+    found = trends.class_sequences(df, 0.5)
+    assert rows(found, F.concat_ws("", "subjects"), "readers", "support") == [
+        (s, "2", "0.5") for s in ("AB", "ABC", "AC", "BC")]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert trends.class_sequences(df.where("title is null"), 0.5).collect() == []
+
+
 def test_change_of_spending(spark):
     weeks = [10, 12, 11, 10, 30, 31, 29, 30]
     paid = [("a", f"2016-{3 + (k * 7 + 6) // 31:02}-{(k * 7 + 6) % 31 + 1:02} 12:00:00", 100 * v) for k, v in enumerate(weeks)]
